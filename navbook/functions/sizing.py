@@ -1,0 +1,25 @@
+"""Size-checked broadcasting.
+
+A join side is broadcast only after counting, with a cap, that it really is
+small. A side above the cap is returned untouched, so Spark plans a shuffle
+join (and adaptive execution may still broadcast it at run time if its
+shuffled size turns out small).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on rows of a lookup table that may be copied to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the
+    small dimension tables it is meant for and bounded for anything else.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
