@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navbook.operators import kpis, ledger
+from navbook.operators import kpis, ledger, reports
 from navbook.plans import defaults as d
 from navbook.sources.files import Registry
 
@@ -117,3 +117,26 @@ def daily_kpi_report(spark: SparkSession, root: str) -> DataFrame:
 def kpi_summary_sheet(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return kpis.kpi_summary_sheet(kpis.daily_kpi_report(t, d.RUN_DAY), d.RUN_DAY)
+
+
+# Reports --------------------------------------------------------------------
+
+
+def sip_surrender_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sip_surrender_report(_t(spark, root), d.PERIOD_START, d.PERIOD_END)
+
+
+def investor_demographics_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.investor_demographics_report(_t(spark, root), d.AS_OF, d.RUN_DAY)
+
+
+def rm_sip_ranking_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rm_sip_ranking_report(_t(spark, root), d.PERIOD_START, d.PERIOD_END)
+
+
+def full_surrender_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.full_surrender_report(_t(spark, root), d.EXIT_WEEK_START, d.EXIT_WEEK_END)
+
+
+def investor_contacts_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.investor_contacts_report(_t(spark, root), d.CONTACTS_START, d.CONTACTS_END)
