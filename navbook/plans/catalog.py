@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navbook.operators import kpis, ledger, reports
+from navbook.operators import analytics, kpis, ledger, quality, reports
 from navbook.plans import defaults as d
 from navbook.sources.files import Registry
 
@@ -140,3 +140,113 @@ def full_surrender_report(spark: SparkSession, root: str) -> DataFrame:
 
 def investor_contacts_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.investor_contacts_report(_t(spark, root), d.CONTACTS_START, d.CONTACTS_END)
+
+
+# Data quality -----------------------------------------------------------------
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_references(_t(spark, root))
+
+
+def nav_price_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.nav_price_conflicts(_t(spark, root).nav)
+
+
+def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.balance_reconciliation(_t(spark, root))
+
+
+def contact_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.contact_quality(_t(spark, root).investors)
+
+
+def shared_client_codes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.shared_client_codes(_t(spark, root).investors)
+
+
+def code_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.code_value_profile(_t(spark, root))
+
+
+def rm_link_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.rm_link_mismatch(_t(spark, root))
+
+
+def late_applications(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_applications(_t(spark, root).unit_applications)
+
+
+def closing_redemption_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.closing_redemption_check(_t(spark, root).unit_applications)
+
+
+# Analytics ----------------------------------------------------------------------
+
+
+def account_statement(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.account_statement(_t(spark, root).unit_applications)
+
+
+def fund_aum_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fund_aum_daily(_t(spark, root), d.PERIOD_START, d.PERIOD_END)
+
+
+def sip_missed_installments(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sip_missed_installments(_t(spark, root))
+
+
+def active_holdings_by_fund(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.active_holdings_by_fund(_t(spark, root), d.AS_OF)
+
+
+def approx_investors_by_fund_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_investors_by_fund_month(_t(spark, root))
+
+
+def application_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.application_amount_quantiles(_t(spark, root))
+
+
+def fund_flows_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fund_flows_monthly(_t(spark, root))
+
+
+def fund_holdings_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fund_holdings_as_of(_t(spark, root), d.AS_OF)
+
+
+def rm_book_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rm_book_summary(_t(spark, root), d.AS_OF)
+
+
+def investor_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.investor_portfolio_summary(_t(spark, root), d.AS_OF)
+
+
+def sip_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sip_cohort_retention(_t(spark, root), d.AS_OF)
+
+
+def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.dormant_accounts(_t(spark, root).unit_applications, d.AS_OF)
+
+
+def top_redemptions_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_redemptions_monthly(_t(spark, root).unit_applications)
+
+
+def fund_monthly_returns(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fund_monthly_returns(_t(spark, root).nav)
+
+
+def fifo_lot_balances(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fifo_lot_balances(_t(spark, root).unit_applications)
+
+
+def account_xirr(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.account_xirr(_t(spark, root), d.AS_OF)
+
+
+def active_investor_age_bands(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.active_investor_age_bands(_t(spark, root), d.AS_OF, d.RUN_DAY)

@@ -15,7 +15,12 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+# Settings fixed when the application starts; applied only to a new session.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -26,14 +31,13 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in JOB_SETTINGS.items():
+    for key, value in {**JOB_SETTINGS, **STARTUP_SETTINGS}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     for key, value in JOB_SETTINGS.items():
-        if key != "spark.ui.enabled":
-            spark.conf.set(key, value)
+        spark.conf.set(key, value)
     return spark
 
 
