@@ -185,16 +185,37 @@ def rm_link_mismatch(t: Registry) -> DataFrame:
     )
 
 
+def _block_of(value, bounds: list[int]):
+    """Index of the block a value falls in, by binary search over sorted bounds.
+
+    Block i holds values v with bounds[i-1] <= v < bounds[i]; the expression
+    is a balanced CASE tree, so its depth is log2(len(bounds)).
+    """
+
+    def build(lo: int, hi: int):
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(value < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
+
+    return build(0, len(bounds))
+
+
 def late_applications(apps: DataFrame, blocks: int = 64) -> DataFrame:
     """Applications dated before an application recorded earlier (lower id).
 
     The running maximum of dates in id order is computed without a single
-    global window: rows are range-partitioned by id into contiguous blocks,
-    the maxima of earlier blocks come from a small per-block table, and the
-    running maximum inside a block is a window over that block alone.
+    global window. Ids are cut into ``blocks`` contiguous ranges at
+    approximate quantiles (a list of ``blocks`` numbers read once), the
+    maxima of earlier blocks come from a per-block table of ``blocks`` rows,
+    and the running maximum inside a block is a window over that block.
     """
-    dated = apps.where(F.col("business_date").isNotNull()).select(APP, ACCOUNT, "business_date")
-    ranged = dated.repartitionByRange(blocks, APP).withColumn("_block", F.spark_partition_id())
+    dated = apps.where(F.col("business_date").isNotNull() & F.col(APP).isNotNull()).select(
+        APP, ACCOUNT, "business_date"
+    )
+    probs = [i / blocks for i in range(1, blocks)]
+    cuts = sorted({int(b) for b in dated.approxQuantile(APP, probs, 1.0 / (4 * blocks))})
+    ranged = dated.withColumn("_block", _block_of(F.col(APP), cuts))
     per_block = ranged.groupBy("_block").agg(F.max("business_date").alias("_block_max"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     # At most ``blocks`` rows by construction, so broadcasting it is safe.
