@@ -253,14 +253,18 @@ def _money_events(t: Registry, last_day: dt.date) -> tuple[DataFrame, DataFrame]
     return sell, surr
 
 
-def kpi_history(t: Registry, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """One KPI row per business date in [first_day, last_day], as the daily job reports it."""
+def kpi_history(
+    t: Registry, first_day: dt.date, last_day: dt.date, ends: DataFrame | None = None
+) -> DataFrame:
+    """One KPI row per business date in [first_day, last_day], as the daily job reports it.
+
+    ``ends`` (a ``period_end`` column) restricts the rows to chosen dates of
+    the range, e.g. the dates a resumed backfill still lacks.
+    """
+    if ends is None:
+        ends = t.business_calendar.select(F.col("business_date").alias("period_end")).distinct()
     ends = bounded_broadcast(
-        t.business_calendar.where(
-            F.col("business_date").between(date_lit(first_day), date_lit(last_day))
-        )
-        .select(F.col("business_date").alias("period_end"))
-        .distinct()
+        ends.where(F.col("period_end").between(date_lit(first_day), date_lit(last_day)))
     )
     intervals = _holding_intervals(t, last_day)
     new_clients, null_guard = _new_client_events(t)

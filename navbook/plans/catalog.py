@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navbook.operators import analytics, kpis, ledger, quality, reports
 from navbook.plans import defaults as d
+from navbook.plans import jobs
+from navbook.session import scratch_folder
+from navbook.sources import sql_runner
 from navbook.sources.files import Registry
 
 
@@ -250,3 +253,42 @@ def account_xirr(spark: SparkSession, root: str) -> DataFrame:
 
 def active_investor_age_bands(spark: SparkSession, root: str) -> DataFrame:
     return analytics.active_investor_age_bands(_t(spark, root), d.AS_OF, d.RUN_DAY)
+
+
+# Jobs with written outputs ------------------------------------------------------------
+
+
+def kpi_history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill the standard month into a fresh folder and read it back."""
+    target = scratch_folder(spark, "kpi-history")
+    jobs.backfill_kpi_history(_t(spark, root), d.BACKFILL_FIRST, d.BACKFILL_LAST, target)
+    return jobs.read_kpi_history(spark, target)
+
+
+def registry_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the registry into a fresh folder; the per-table counts."""
+    return jobs.registry_load(spark, root, scratch_folder(spark, "registry"))
+
+
+def daily_holdings_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every business date up to the standard date into a fresh table; the holdings."""
+    target = scratch_folder(spark, "holdings")
+    jobs.daily_holdings_merge(_t(spark, root), d.AS_OF, target)
+    return jobs.read_holdings(spark, target)
+
+
+# Money raised and paid out per fund in a period: an example of a caller's query.
+FUND_MONEY_SQL = """
+SELECT a.portfolio_id,
+       sum(CASE WHEN lower(rtrim(u.sell_surr_flag)) = 'sell' THEN u.total_amount END) AS sold,
+       sum(CASE WHEN lower(rtrim(u.sell_surr_flag)) = 'surr' THEN u.total_amount END) AS redeemed
+FROM unit_applications u JOIN accounts a ON a.investor_account_id = u.investor_account_id
+WHERE u.business_date BETWEEN :start AND :end
+GROUP BY a.portfolio_id
+"""
+
+
+def report_sql_runner(spark: SparkSession, root: str) -> DataFrame:
+    return sql_runner.run_report_sql(
+        spark, _t(spark, root), FUND_MONEY_SQL, {"start": d.PERIOD_START, "end": d.PERIOD_END}
+    )
