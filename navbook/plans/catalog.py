@@ -15,6 +15,9 @@ from navbook.plans import defaults as d
 from navbook.plans import jobs
 from navbook.session import scratch_folder
 from navbook.sources import sql_runner
+from navbook.sources.files import table_path
+from navbook.streaming import jobs as streams
+from navbook.streaming.feeds import read_feed
 from navbook.sources.files import Registry
 
 
@@ -292,3 +295,65 @@ def report_sql_runner(spark: SparkSession, root: str) -> DataFrame:
     return sql_runner.run_report_sql(
         spark, _t(spark, root), FUND_MONEY_SQL, {"start": d.PERIOD_START, "end": d.PERIOD_END}
     )
+
+
+# Streams, run over the table files until caught up ------------------------------------
+
+
+def _feed(spark: SparkSession, root: str, name: str):
+    return read_feed(spark, table_path(root, name), name)
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def stream_net_units(spark: SparkSession, root: str) -> DataFrame:
+    target, ckpt = scratch_folder(spark, "net-units"), scratch_folder(spark, "net-units-ckpt")
+    _run(streams.net_units_stream(_feed(spark, root, "unit_applications"), target, ckpt))
+    return streams.read_upserts(spark, target, [ledger.ACCOUNT])
+
+
+def stream_monthly_flows(spark: SparkSession, root: str) -> DataFrame:
+    target, ckpt = scratch_folder(spark, "monthly-flows"), scratch_folder(spark, "monthly-flows-ckpt")
+    _run(streams.monthly_flows_stream(_feed(spark, root, "unit_applications"), target, ckpt))
+    return streams.read_upserts(spark, target, ["month"])
+
+
+def stream_fund_daily_flows(spark: SparkSession, root: str) -> DataFrame:
+    target, ckpt = scratch_folder(spark, "fund-flows"), scratch_folder(spark, "fund-flows-ckpt")
+    accounts = _t(spark, root).accounts
+    _run(streams.fund_daily_flows_stream(_feed(spark, root, "unit_applications"), accounts, target, ckpt))
+    return streams.read_upserts(spark, target, ["portfolio_id", "business_date"])
+
+
+def stream_first_last_transactions(spark: SparkSession, root: str) -> DataFrame:
+    target, ckpt = scratch_folder(spark, "first-last"), scratch_folder(spark, "first-last-ckpt")
+    _run(streams.first_last_transactions_stream(_feed(spark, root, "transactions"), target, ckpt))
+    return streams.read_upserts(spark, target, [ledger.ACCOUNT])
+
+
+def stream_latest_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
+    target, ckpt = scratch_folder(spark, "holdings-now"), scratch_folder(spark, "holdings-now-ckpt")
+    apps = _t(spark, root).unit_applications
+    _run(streams.latest_snapshot_stream(_feed(spark, root, "unit_stock"), apps, target, ckpt))
+    return streams.read_upserts(spark, target, [ledger.ACCOUNT])
+
+
+def stream_transaction_dedup(spark: SparkSession, root: str) -> DataFrame:
+    target, ckpt = scratch_folder(spark, "txn-dedup"), scratch_folder(spark, "txn-dedup-ckpt")
+    _run(streams.transaction_dedup_stream(_feed(spark, root, "transactions"), target, ckpt))
+    return spark.read.parquet(target)
+
+
+def stream_full_exit_alerts(spark: SparkSession, root: str) -> DataFrame:
+    target, ckpt = scratch_folder(spark, "exit-alerts"), scratch_folder(spark, "exit-alerts-ckpt")
+    _run(streams.full_exit_alerts_stream(_feed(spark, root, "unit_applications"), target, ckpt))
+    return spark.read.parquet(target)
+
+
+def stream_application_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    valid, bad = scratch_folder(spark, "apps-valid"), scratch_folder(spark, "apps-quarantine")
+    ckpt = scratch_folder(spark, "apps-ckpt")
+    _run(streams.application_quarantine_stream(_feed(spark, root, "unit_applications"), valid, bad, ckpt))
+    return spark.read.parquet(bad).drop("batch_id")
