@@ -509,33 +509,37 @@ XIRR_HIGH = 100.0
 
 
 def _npv(rate: float, years: np.ndarray, flows: np.ndarray) -> float:
-    return float(np.sum(flows * np.power(1.0 + rate, -years)))
+    return float(np.dot(flows, np.power(1.0 + rate, -years)))
+
+
+# Rates tried before refining: log-spaced in 1 + r over the search bracket.
+XIRR_GRID = np.exp(np.linspace(np.log(1 + XIRR_LOW), np.log(1 + XIRR_HIGH), 400)) - 1
 
 
 def solve_xirr(years: np.ndarray, flows: np.ndarray) -> float | None:
-    """The rate in (XIRR_LOW, XIRR_HIGH) at which the flows' present value is zero.
+    """The rate in [XIRR_LOW, XIRR_HIGH] at which the flows' present value is zero.
 
-    Scans a log-spaced grid of 1 + r for the first sign change and refines it
-    by bisection. None when the flows do not change sign or no root exists.
+    Evaluates the present value on the whole rate grid in one matrix
+    product, takes the first sign change and refines it by bisection to
+    1e-12. None when the flows do not change sign or no root exists.
     """
     if flows.size == 0 or not (np.any(flows > 0) and np.any(flows < 0)):
         return None
-    grid = np.exp(np.linspace(np.log(1 + XIRR_LOW), np.log(1 + XIRR_HIGH), 400)) - 1
-    grid = grid[(grid > XIRR_LOW) & (grid < XIRR_HIGH)]
-    values = np.array([_npv(r, years, flows) for r in grid])
-    if np.any(values == 0):
-        return float(grid[np.argmax(values == 0)])
-    change = np.nonzero(np.sign(values[:-1]) != np.sign(values[1:]))[0]
-    if change.size == 0:
+    values = np.power(1.0 + XIRR_GRID[:, None], -years[None, :]) @ flows
+    zero = np.nonzero(values == 0)[0]
+    change = np.nonzero(np.sign(values[:-1]) * np.sign(values[1:]) < 0)[0]
+    if zero.size and (not change.size or zero[0] <= change[0]):
+        return float(XIRR_GRID[zero[0]])
+    if not change.size:
         return None
-    lo, hi = grid[change[0]], grid[change[0] + 1]
+    lo, hi = XIRR_GRID[change[0]], XIRR_GRID[change[0] + 1]
     f_lo = values[change[0]]
-    for _ in range(200):
+    while hi - lo > 1e-12 * max(1.0, abs(lo)):
         mid = (lo + hi) / 2
         f_mid = _npv(mid, years, flows)
-        if f_mid == 0 or hi - lo < 1e-12:
+        if f_mid == 0:
             return float(mid)
-        if np.sign(f_mid) == np.sign(f_lo):
+        if (f_mid > 0) == (f_lo > 0):
             lo, f_lo = mid, f_mid
         else:
             hi = mid

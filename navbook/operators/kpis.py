@@ -19,6 +19,7 @@ from navbook.operators.ledger import (
     ACCOUNT,
     APP,
     INVESTOR,
+    account_ledger,
     active_holdings,
     first_transaction,
     full_surrender_accounts,
@@ -77,7 +78,9 @@ def total_sip_investor(t: Registry, start: dt.date | None, end: dt.date) -> Data
     return holding_counts(t, end).select("total_sip_investor")
 
 
-def new_added_investor(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
+def new_added_investor(
+    t: Registry, start: dt.date, end: dt.date, accounts_ledger: DataFrame | None = None
+) -> DataFrame:
     """Distinct client codes of investors whose first accounts open in the period.
 
     Investors with any account dated before ``start`` are excluded with NOT IN
@@ -87,11 +90,14 @@ def new_added_investor(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
     """
     before = t.accounts.where(F.col("business_date") < date_lit(start)).select(INVESTOR)
     guard = before.agg(F.count_if(F.col(INVESTOR).isNull()).alias("_null_ids"))
-    approved_accounts = (
-        t.unit_applications.where(is_approved() & F.col(ACCOUNT).isNotNull())
-        .select(ACCOUNT)
-        .distinct()
-    )
+    if accounts_ledger is not None:
+        approved_accounts = accounts_ledger.where(F.col("any_approved")).select(ACCOUNT)
+    else:
+        approved_accounts = (
+            t.unit_applications.where(is_approved() & F.col(ACCOUNT).isNotNull())
+            .select(ACCOUNT)
+            .distinct()
+        )
     opened = (
         t.accounts.where(F.col("business_date").between(date_lit(start), date_lit(end)))
         .select(ACCOUNT, INVESTOR)
@@ -109,7 +115,9 @@ def new_added_investor(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
-def new_added_sip_investor(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
+def new_added_sip_investor(
+    t: Registry, start: dt.date, end: dt.date, accounts_ledger: DataFrame | None = None
+) -> DataFrame:
     """SIP accounts whose first money movement falls in the period."""
     first = first_transaction(t.transactions).where(
         F.col("business_date").between(date_lit(start), date_lit(end))
@@ -119,7 +127,10 @@ def new_added_sip_investor(t: Registry, start: dt.date, end: dt.date) -> DataFra
         .select(ACCOUNT, INVESTOR)
         .join(t.investors.select(INVESTOR), INVESTOR, "left_semi")
     )
-    with_apps = t.unit_applications.where(F.col(ACCOUNT).isNotNull()).select(ACCOUNT).distinct()
+    if accounts_ledger is not None:
+        with_apps = accounts_ledger.select(ACCOUNT)
+    else:
+        with_apps = t.unit_applications.where(F.col(ACCOUNT).isNotNull()).select(ACCOUNT).distinct()
     return (
         first.select(ACCOUNT)
         .join(sip, ACCOUNT, "left_semi")
@@ -128,14 +139,18 @@ def new_added_sip_investor(t: Registry, start: dt.date, end: dt.date) -> DataFra
     )
 
 
-def no_of_full_surrender_investor(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
+def no_of_full_surrender_investor(
+    t: Registry, start: dt.date, end: dt.date, accounts_ledger: DataFrame | None = None
+) -> DataFrame:
     """Distinct client codes that fully exited in the period."""
-    return full_surrender_accounts(t, start, end).agg(
+    return full_surrender_accounts(t, start, end, accounts_ledger).agg(
         F.count_distinct("portfolio_code").cast("bigint").alias("no_of_full_surrender_investor")
     )
 
 
-def no_of_full_surrender_sip_investor(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
+def no_of_full_surrender_sip_investor(
+    t: Registry, start: dt.date, end: dt.date, accounts_ledger: DataFrame | None = None
+) -> DataFrame:
     """SIP accounts active in the period (a snapshotted application) holding 0 units at ``end``."""
     snapped = t.unit_stock.where(F.col(APP).isNotNull()).select(APP).distinct()
     active = (
@@ -154,7 +169,8 @@ def no_of_full_surrender_sip_investor(t: Registry, start: dt.date, end: dt.date)
         .join(t.investors.select(INVESTOR), INVESTOR, "left_semi")
         .select(ACCOUNT)
     )
-    empty = units_held(t.unit_applications, end).where(F.col("units_held") == 0).select(ACCOUNT)
+    held = accounts_ledger if accounts_ledger is not None else units_held(t.unit_applications, end)
+    empty = held.where(F.col("units_held") == 0).select(ACCOUNT)
     return (
         active.join(sip, ACCOUNT, "left_semi")
         .join(empty, ACCOUNT, "left_semi")
@@ -182,13 +198,18 @@ def total_surrender_amount(t: Registry, start: dt.date, end: dt.date) -> DataFra
 
 
 def period_kpis(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
-    """One row: the period and its eight KPIs, NULL as 0."""
+    """One row: the period and its eight KPIs, NULL as 0.
+
+    The per-account measures several KPIs need come from one shared
+    aggregate over the applications, which Spark computes once.
+    """
+    shared = account_ledger(t.unit_applications, end)
     parts = [
         holding_counts(t, end),
-        new_added_investor(t, start, end),
-        new_added_sip_investor(t, start, end),
-        no_of_full_surrender_investor(t, start, end),
-        no_of_full_surrender_sip_investor(t, start, end),
+        new_added_investor(t, start, end, shared),
+        new_added_sip_investor(t, start, end, shared),
+        no_of_full_surrender_investor(t, start, end, shared),
+        no_of_full_surrender_sip_investor(t, start, end, shared),
         sale_amounts(t, start, end),
     ]
     row = parts[0]

@@ -182,15 +182,45 @@ def eligible_exit_accounts(t: Registry, start: dt.date, end: dt.date) -> DataFra
     )
 
 
-def full_surrender_accounts(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
+def account_ledger(apps: DataFrame, end: dt.date) -> DataFrame:
+    """Per account, several ledger measures from one pass over the applications.
+
+    ``net_units`` and ``status`` as in ``net_units``; ``units_held`` as in
+    ``units_held(end)`` (NULL when nothing is dated up to ``end``); and
+    ``any_approved``, whether any application is approved. Reports that
+    need several of them share this one aggregate.
+    """
+    dated = F.col("business_date") <= date_lit(end)
+    agg = (
+        apps.where(F.col(ACCOUNT).isNotNull())
+        .groupBy(ACCOUNT)
+        .agg(
+            F.sum(signed_units(with_div=False)).cast("decimal(28,4)").alias("net_units"),
+            F.sum(F.when(dated, signed_units())).cast("decimal(28,4)").alias("units_held"),
+            F.coalesce(F.max(is_approved()), F.lit(False)).alias("any_approved"),
+        )
+    )
+    return agg.withColumn(
+        "status",
+        F.when(F.col("net_units") == 0, "zero")
+        .when(F.col("net_units") > 0, "positive")
+        .otherwise("negative"),
+    )
+
+
+def full_surrender_accounts(
+    t: Registry, start: dt.date, end: dt.date, net: DataFrame | None = None
+) -> DataFrame:
     """Accounts that fully exited and whose client code keeps no other active account.
 
     Net units are all-time and ignore dividends, so an account that also
     redeemed its dividend units ends negative and is neither an exit nor an
-    exclusion. A NULL client code is never excluded.
+    exclusion. A NULL client code is never excluded. ``net`` may supply
+    precomputed per-account ``status`` values.
     """
+    net = net if net is not None else net_units(t.unit_applications)
     eligible = eligible_exit_accounts(t, start, end).join(
-        net_units(t.unit_applications), ACCOUNT
+        net.select(ACCOUNT, "status"), ACCOUNT
     )
     keeps_units = (
         eligible.where((F.col("status") == "positive") & F.col("portfolio_code").isNotNull())
