@@ -77,6 +77,7 @@ def registry_load(spark: SparkSession, source_root: str, target_root: str) -> Da
 
 def load_counts(spark: SparkSession, target_root: str) -> DataFrame:
     """rows_read, rows_written and rows_quarantined per table of a finished load."""
+    spark.catalog.refreshByPath(target_root)
     written = reduce(
         DataFrame.unionByName,
         [
@@ -163,6 +164,7 @@ def backfill_kpi_history(
 
 def read_kpi_history(spark: SparkSession, target: str) -> DataFrame:
     """The written KPI history with its columns in report order."""
+    spark.catalog.refreshByPath(target)
     df = spark.read.parquet(target)
     return df.select(
         "period_start",
@@ -250,6 +252,7 @@ def daily_holdings_merge(
 
 def read_holdings(spark: SparkSession, target: str) -> DataFrame:
     """Units per account over all merged dates."""
+    spark.catalog.refreshByPath(target)
     return (
         spark.read.parquet(target)
         .groupBy(ACCOUNT)

@@ -40,10 +40,14 @@ def conform_table(raw: DataFrame, name: str) -> DataFrame:
     """
     schema = SCHEMAS[name]
     columns, misfits = _typed(raw, schema)
-    typed = raw.select(*columns, F.coalesce(*misfits, F.lit(None).cast("string")).alias("_type"))
-    key_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in KEY_COLUMNS[name]])
-    reason = F.when(key_null, F.lit("key_null")).otherwise(F.col("_type"))
-    out = typed.withColumn("_reason", reason).drop("_type")
+    key_null = reduce(
+        lambda a, b: a | b,
+        [F.col(k).isNull() if k in raw.columns else F.lit(True) for k in KEY_COLUMNS[name]],
+    )
+    reason = F.when(key_null, F.lit("key_null")).otherwise(
+        F.coalesce(*misfits, F.lit(None).cast("string"))
+    )
+    out = raw.select(*columns, reason.alias("_reason"))
     for c in CODE_COLUMNS.get(name, ()):
         out = out.withColumn(c, code(c))
     return out

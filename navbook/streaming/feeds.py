@@ -43,6 +43,7 @@ def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
 
 def latest_rows(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
     """The current table: per key, the row from the latest batch that wrote it."""
+    spark.catalog.refreshByPath(target)
     df = spark.read.parquet(target)
     values = [c for c in df.columns if c not in keys and c != BATCH]
     best = df.groupBy(*keys).agg(F.max(F.struct(BATCH, *values)).alias("_row"))
