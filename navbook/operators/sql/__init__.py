@@ -2,8 +2,8 @@
 
 Each file states what one query returns in plain SQL over the registry
 tables registered as views under their own names. The SQL is written in
-the correlated-subquery shape of the original reports, so comparing it
-with the Spark operators checks two independent formulations. Parameters
+correlated subqueries and plain windows, so comparing it with the Spark
+operators checks two independent formulations. Parameters
 are written ``$name`` and are substituted as DATE literals.
 """
 
