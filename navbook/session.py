@@ -17,6 +17,20 @@ JOB_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Sizing for large runs (hundreds of executors, tens of terabytes): many
+# initial shuffle partitions that adaptive execution coalesces to ~256 MB,
+# 256 MB input splits, skew splitting for partitions 4x the median, and
+# streaming state kept in RocksDB instead of the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 # Settings fixed when the application starts; applied only to a new session.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,13 +39,21 @@ STARTUP_SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "navbook"
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    app_name: str = "navbook",
+    cluster: bool = False,
 ) -> SparkSession:
-    """Create or reuse a session with the job settings applied."""
+    """Create or reuse a session with the job settings applied.
+
+    ``cluster=True`` adds the sizing for large runs; an explicit
+    ``shuffle_partitions`` still wins.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_SETTINGS, **STARTUP_SETTINGS}.items():
+    settings = {**JOB_SETTINGS, **STARTUP_SETTINGS, **(CLUSTER_SETTINGS if cluster else {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
