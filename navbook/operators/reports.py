@@ -193,6 +193,53 @@ def rm_sip_ranking_report(t: Registry, start: dt.date, end: dt.date) -> DataFram
     )
 
 
+def rm_sip_ranking_history(t: Registry, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """The RM SIP ranking for every account-opening month in a range, in one job.
+
+    Each month's rows equal ``rm_sip_ranking_report`` for that calendar month:
+    approved purchases of any date on SIP accounts opened in the month,
+    grouped by the investor's employee code and the agent's name, numbered
+    within the month.
+    """
+    per_account = (
+        t.unit_applications.where(is_sell() & is_approved() & F.col(ACCOUNT).isNotNull())
+        .groupBy(ACCOUNT)
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_amount"))
+    )
+    lo = F.trunc(date_lit(first_month), "month")
+    hi = F.add_months(F.trunc(date_lit(last_month), "month"), 1)
+    opened = t.accounts.where(
+        (F.col("investment_type_id") == 1) & (F.col("business_date") >= lo) & (F.col("business_date") < hi)
+    ).select(ACCOUNT, INVESTOR, F.trunc("business_date", "month").alias("month"))
+    investors = t.investors.select(INVESTOR, code("employee_code").alias("employee_code"), "agent_id")
+    staff = _staff(t).select(F.col("user_id").alias("agent_id"), "user_name")
+    groups = (
+        per_account.join(opened, ACCOUNT)
+        .join(investors, INVESTOR)
+        .join(staff, "agent_id", "left")
+        .groupBy("month", "employee_code", "user_name")
+        .agg(
+            F.sum("_n").cast("bigint").alias("conversion"),
+            F.sum("_amount").cast("decimal(28,2)").alias("total_amount"),
+        )
+    )
+    # Partitions are months, each holding one row per RM group.
+    order = Window.partitionBy("month").orderBy(
+        F.col("total_amount").desc_nulls_last(),
+        F.col("conversion").desc(),
+        F.col("user_name").asc_nulls_last(),
+        F.col("employee_code").asc_nulls_last(),
+    )
+    return groups.select(
+        "month",
+        F.row_number().over(order).cast("int").alias("serial_no"),
+        F.col("user_name").alias("name"),
+        "conversion",
+        "total_amount",
+        indian_grouping("total_amount").alias("amount_text"),
+    )
+
+
 def attach_returns(rows: DataFrame, returns: DataFrame) -> DataFrame:
     """Add the supplied ``total_return`` per client code and fund name, 0 when absent."""
     supplied = returns.select("portfolio_code", "fund_name", "total_return").distinct()

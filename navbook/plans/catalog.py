@@ -357,3 +357,7 @@ def stream_application_quarantine(spark: SparkSession, root: str) -> DataFrame:
     ckpt = scratch_folder(spark, "apps-ckpt")
     _run(streams.application_quarantine_stream(_feed(spark, root, "unit_applications"), valid, bad, ckpt))
     return spark.read.parquet(bad).drop("batch_id")
+
+
+def rm_sip_ranking_history(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rm_sip_ranking_history(_t(spark, root), d.HISTORY_FIRST_MONTH, d.PERIOD_END)

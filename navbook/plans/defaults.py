@@ -20,3 +20,4 @@ CONTACTS_START = dt.date(2024, 12, 1)
 CONTACTS_END = dt.date(2025, 2, 18)
 BACKFILL_FIRST = dt.date(2024, 12, 1)
 BACKFILL_LAST = dt.date(2024, 12, 31)
+HISTORY_FIRST_MONTH = dt.date(2024, 1, 1)

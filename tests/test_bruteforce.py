@@ -145,3 +145,15 @@ def test_running_totals_match_a_single_window(spark):
     a = {r["id"]: (r["total"], r["pos"]) for r in got.collect()}
     b = {r["id"]: (r["total"], r["pos"]) for r in want.collect()}
     assert a == b
+
+
+def test_ranking_history_equals_monthly_rankings(spark, small_dir):
+    from navbook.operators import reports
+
+    t = Registry.load(spark, small_dir)
+    hist = reports.rm_sip_ranking_history(t, dt.date(2024, 9, 1), dt.date(2024, 12, 31)).collect()
+    for first in (dt.date(2024, 9, 1), dt.date(2024, 10, 1), dt.date(2024, 11, 1), dt.date(2024, 12, 1)):
+        last = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+        want = [tuple(r) for r in reports.rm_sip_ranking_report(t, first, last).collect()]
+        got = [tuple(r)[1:] for r in hist if r["month"] == first]
+        assert sorted(got) == sorted(want)
