@@ -12,13 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navbook.functions.codes import is_approved, sell_amount, surrender_amount
+from navbook.functions.codes import is_approved, sell_amount, signed_units, surrender_amount
 from navbook.functions.dates import date_lit, month_start
 from navbook.functions.formatting import indian_grouping, report_day
 from navbook.operators.ledger import (
     ACCOUNT,
     APP,
     INVESTOR,
+    STOCK,
     account_ledger,
     active_holdings,
     first_transaction,
@@ -197,12 +198,127 @@ def total_surrender_amount(t: Registry, start: dt.date, end: dt.date) -> DataFra
     return sale_amounts(t, start, end).select("total_surrender_amount")
 
 
+def _account_facts(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
+    """Per account, every measure the eight KPIs need, from one pass per fact table.
+
+    Applications give the ledger measures and the period's money, snapshots
+    (with their application's account and date) give the latest snapshot,
+    whether the account was touched in the period and whether it has a
+    snapshotted application in the period, and money movements give the
+    first movement date. Application rows without an account, or whose
+    account is unknown, are kept for the money sums only.
+    """
+    s, e = date_lit(start), date_lit(end)
+    apps = t.unit_applications
+    in_period = F.col("business_date").between(s, e)
+    ledger = apps.groupBy(ACCOUNT).agg(
+        F.sum(signed_units(with_div=False)).alias("_net"),
+        F.sum(F.when(F.col("business_date") <= e, signed_units())).alias("_held"),
+        F.max(is_approved()).alias("_approved_app"),
+        F.sum(F.when(in_period, sell_amount())).alias("_sell"),
+        F.sum(F.when(in_period, surrender_amount())).alias("_surr"),
+        F.lit(True).alias("_has_app"),
+    )
+    owners = apps.where(F.col(ACCOUNT).isNotNull()).select(
+        APP, ACCOUNT, F.col("business_date").alias("_app_date")
+    )
+    snap_date = F.col("business_date")
+    snapshots = (
+        t.unit_stock.join(owners, APP)
+        .groupBy(ACCOUNT)
+        .agg(
+            F.max(F.when(snap_date <= e, F.struct(STOCK, "remaining_units"))).alias("_latest"),
+            F.max(snap_date.between(s, e)).alias("_touched"),
+            F.max(F.col("_app_date").between(s, e)).alias("_snapped_app"),
+        )
+    )
+    first = first_transaction(t.transactions).select(ACCOUNT, F.col("business_date").alias("_first_txn"))
+    accounts = t.accounts.select(
+        ACCOUNT, INVESTOR, (F.col("investment_type_id") == 1).alias("_sip"),
+        F.col("business_date").alias("_opened"),
+    )
+    return (
+        accounts.join(snapshots, ACCOUNT, "left")
+        .join(first, ACCOUNT, "left")
+        .join(ledger, ACCOUNT, "full")
+    )
+
+
 def period_kpis(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
     """One row: the period and its eight KPIs, NULL as 0.
 
-    The per-account measures several KPIs need come from one shared
-    aggregate over the applications, which Spark computes once.
+    The KPIs are one chain of aggregations over per-account facts: per
+    investor (accounts of the investor), then per client code, then one
+    row, so each fact table is read once and no branch is recomputed.
     """
+    s, e = date_lit(start), date_lit(end)
+    facts = _account_facts(t, start, end)
+    active = F.coalesce(F.col("_latest.remaining_units"), F.lit(0)) > 0
+    status_zero = F.col("_net") == 0
+    status_positive = F.col("_net") > 0
+    has_app = F.coalesce(F.col("_has_app"), F.lit(False))
+    per_investor = facts.groupBy(INVESTOR).agg(
+        F.count_if(active).alias("_active"),
+        F.count_if(active & F.col("_sip")).alias("_active_sip"),
+        F.max(F.col("_opened") < s).alias("_before"),
+        F.max(F.col("_opened").between(s, e) & F.col("_approved_app")).alias("_opened_approved"),
+        F.count_if(F.col("_sip") & has_app & F.col("_first_txn").between(s, e)).alias("_new_sip"),
+        F.count_if(F.col("_sip") & F.col("_snapped_app") & (F.col("_held") == 0)).alias("_empty_sip"),
+        F.max(F.col("_touched") & status_zero).alias("_exited"),
+        F.max(F.col("_touched") & status_positive).alias("_holding"),
+        F.sum("_sell").alias("_sell"),
+        F.sum("_surr").alias("_surr"),
+    )
+    investors = t.investors.select(
+        INVESTOR,
+        "portfolio_code",
+        F.lit(True).alias("_exists"),
+        is_approved().alias("_ok"),
+        (F.col("business_date") <= e).alias("_registered"),
+    )
+    known = F.coalesce(F.col("_exists"), F.lit(False))
+    approved = F.coalesce(F.col("_ok"), F.lit(False))
+    registered = approved & F.coalesce(F.col("_registered"), F.lit(False))
+    per_code = (
+        per_investor.join(investors, INVESTOR, "left")
+        .groupBy("portfolio_code")
+        .agg(
+            F.count_if(registered & (F.col("_active") > 0)).alias("_k1"),
+            F.sum(F.when(registered, F.col("_active_sip"))).alias("_k2"),
+            F.max(known & ~F.coalesce(F.col("_before"), F.lit(False))
+                  & F.coalesce(F.col("_opened_approved"), F.lit(False))).alias("_new_client"),
+            F.max(F.col(INVESTOR).isNull() & F.coalesce(F.col("_before"), F.lit(False))).alias("_null_before"),
+            F.sum(F.when(known, F.col("_new_sip"))).alias("_k4"),
+            F.max(approved & F.coalesce(F.col("_exited"), F.lit(False))).alias("_exited"),
+            F.max(approved & F.coalesce(F.col("_holding"), F.lit(False))).alias("_holding"),
+            F.sum(F.when(known, F.col("_empty_sip"))).alias("_k6"),
+            F.sum("_sell").alias("_sell"),
+            F.sum("_surr").alias("_surr"),
+        )
+    )
+    coded = F.col("portfolio_code").isNotNull()
+    row = per_code.agg(
+        F.sum("_k1").alias("total_investor"),
+        F.sum("_k2").alias("total_sip_investor"),
+        F.when(F.max("_null_before"), F.lit(0))
+        .otherwise(F.count_if(coded & F.col("_new_client"))).alias("new_added_investor"),
+        F.sum("_k4").alias("new_added_sip_investor"),
+        F.count_if(coded & F.col("_exited") & ~F.col("_holding")).alias("no_of_full_surrender_investor"),
+        F.sum("_k6").alias("no_of_full_surrender_sip_investor"),
+        F.sum("_sell").alias("total_sell_amount"),
+        F.sum("_surr").alias("total_surrender_amount"),
+    )
+    zero_money = F.lit(0).cast("decimal(28,2)")
+    return row.select(
+        s.alias("period_start"),
+        e.alias("period_end"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_KPIS],
+        *[F.coalesce(F.col(c), zero_money).cast("decimal(28,2)").alias(c) for c in AMOUNT_KPIS],
+    )
+
+
+def period_kpis_by_parts(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
+    """The same row as ``period_kpis``, cross-joining the eight single-KPI queries."""
     shared = account_ledger(t.unit_applications, end)
     parts = [
         holding_counts(t, end),

@@ -157,3 +157,10 @@ def test_ranking_history_equals_monthly_rankings(spark, small_dir):
         want = [tuple(r) for r in reports.rm_sip_ranking_report(t, first, last).collect()]
         got = [tuple(r)[1:] for r in hist if r["month"] == first]
         assert sorted(got) == sorted(want)
+
+
+def test_single_chain_kpis_equal_the_per_kpi_queries(spark, odd_dir):
+    t = Registry.load(spark, odd_dir)
+    for end in (dt.date(2019, 2, 12), dt.date(2023, 3, 15), dt.date(2024, 12, 31)):
+        start = end.replace(day=1)
+        assert tuple(kpis.period_kpis(t, start, end).first()) == tuple(kpis.period_kpis_by_parts(t, start, end).first())
