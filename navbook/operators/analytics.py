@@ -600,8 +600,13 @@ def account_xirr(t: Registry, as_of: dt.date) -> DataFrame:
     solver = F.pandas_udf(_xirr_batch, DoubleType())
     days = F.transform("_flows", lambda f: F.datediff(f["business_date"], F.col("_first")))
     amounts = F.transform("_flows", lambda f: f["cf"])
-    return series.join(counted, ACCOUNT).select(
-        ACCOUNT, "flows", solver(days, amounts).alias("xirr")
+    # Root finding is CPU work on a table that is small in bytes; an explicit
+    # partition count keeps adaptive execution from packing it into a few tasks.
+    spread = int(t.accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        series.join(counted, ACCOUNT)
+        .repartition(spread, ACCOUNT)
+        .select(ACCOUNT, "flows", solver(days, amounts).alias("xirr"))
     )
 
 
