@@ -20,7 +20,6 @@ from navbook.operators.ledger import (
     ACCOUNT,
     APP,
     INVESTOR,
-    STOCK,
     account_activity,
     current_valuation,
     first_transaction,

@@ -8,7 +8,6 @@ from __future__ import annotations
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from navbook.functions.dates import age_years, months_crossed
 from navbook.functions.formatting import indian_grouping, na_if_blank
