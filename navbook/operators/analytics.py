@@ -110,6 +110,7 @@ def fund_aum_daily(t: Registry, first_day: dt.date, last_day: dt.date) -> DataFr
         F.col("business_date").between(date_lit(first_day), date_lit(last_day))
     ).select("business_date").distinct()
     fund_ids = flows.select("portfolio_id").distinct()
+    # The output grid itself: funds (a fixed list) by the business days of the range.
     markers = fund_ids.crossJoin(bounded_broadcast(days))
 
     timeline = (

@@ -283,6 +283,7 @@ def kpi_history(
     row = reduce(lambda a, b: a.join(b, "period_end"), values)
     start = month_start("period_end")
     blocked = F.col("_null_since").isNotNull() & (F.col("_null_since") < start)
+    # One row per period end against the single guard row.
     return row.crossJoin(null_guard).select(
         start.alias("period_start"),
         "period_end",

@@ -110,6 +110,7 @@ def new_added_investor(
         .join(before.where(F.col(INVESTOR).isNotNull()).distinct(), INVESTOR, "left_anti")
     )
     counted = qualifying.agg(F.count_distinct("portfolio_code").alias("_n"))
+    # Both sides are single aggregate rows.
     return counted.crossJoin(guard).select(
         F.when(F.col("_null_ids") > 0, F.lit(0)).otherwise(F.col("_n")).cast("bigint")
         .alias("new_added_investor")
@@ -330,7 +331,7 @@ def period_kpis_by_parts(t: Registry, start: dt.date, end: dt.date) -> DataFrame
     ]
     row = parts[0]
     for p in parts[1:]:
-        row = row.crossJoin(p)
+        row = row.crossJoin(p)  # single aggregate rows
     zero_money = F.lit(0).cast("decimal(28,2)")
     return row.select(
         date_lit(start).alias("period_start"),

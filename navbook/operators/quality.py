@@ -32,6 +32,7 @@ def _reference_check(
         .join(keys, column, "left_anti")
         .agg(F.sum("_n").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values"))
     )
+    # Both sides are single aggregate rows.
     return nulls.crossJoin(orphans).select(
         F.lit(table).alias("table_name"),
         F.lit(column).alias("column_name"),
