@@ -33,6 +33,7 @@ from navbook.operators.ledger import (
     INVESTOR,
     account_activity,
     active_holdings,
+    attach_by_day,
     units_held,
 )
 from navbook.operators.prefix import running_totals
@@ -239,10 +240,10 @@ def application_amount_quantiles(t: Registry, accuracy: int = 10000) -> DataFram
     """
     amounts = t.unit_applications.where(
         is_sell() & is_approved() & F.col("total_amount").isNotNull() & F.col(ACCOUNT).isNotNull()
-    ).select(ACCOUNT, "total_amount")
+    ).select(ACCOUNT, "business_date", "total_amount")
     q = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy)
     return (
-        amounts.join(t.accounts.select(ACCOUNT, "portfolio_id"), ACCOUNT)
+        attach_by_day(amounts, t.accounts.select(ACCOUNT, "portfolio_id"))
         .groupBy("portfolio_id")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("_q"))
         .select(
@@ -492,7 +493,7 @@ def fifo_lot_balances(apps: DataFrame) -> DataFrame:
             + F.least(F.lit(0), F.coalesce(F.min(F.when(F.col("_is_red"), F.col("_L") - F.col("_Q"))), F.lit(0)))
         ).alias("_C")
     )
-    lots = run.where(F.col("_is_lot")).join(consumed, ACCOUNT)
+    lots = attach_by_day(run.where(F.col("_is_lot")), consumed)
     before = F.col("_L") - F.col("_lot")
     used = F.least(F.greatest(F.col("_C") - before, F.lit(0)), F.col("_lot"))
     return lots.select(

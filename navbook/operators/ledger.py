@@ -44,6 +44,20 @@ def snapshot_accounts(apps: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
+def attach_by_day(facts: DataFrame, per_account: DataFrame, day: str = "business_date") -> DataFrame:
+    """Join per-account columns onto fact rows keyed by (account, day).
+
+    A plain join on the account sends all rows of a busy account to one
+    task. Joining the per-account table to the distinct (account, day)
+    pairs first, and the facts to those pairs on both columns, spreads such
+    an account over its days. Rows with a NULL day are kept.
+    """
+    key = "_attach_day"
+    tagged = facts.withColumn(key, F.coalesce(F.col(day), F.lit("9999-12-31").cast("date")))
+    pairs = tagged.select(ACCOUNT, key).distinct().join(per_account, ACCOUNT)
+    return tagged.join(pairs, [ACCOUNT, key]).drop(key)
+
+
 def latest_snapshot(
     apps: DataFrame, stock: DataFrame, end: dt.date, start: dt.date | None = None
 ) -> DataFrame:

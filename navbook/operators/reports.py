@@ -21,6 +21,7 @@ from navbook.operators.ledger import (
     APP,
     INVESTOR,
     account_activity,
+    attach_by_day,
     current_valuation,
     first_transaction,
     full_surrender_accounts,
@@ -63,7 +64,7 @@ def sip_surrender_report(t: Registry, start: dt.date, end: dt.date) -> DataFrame
     """
     apps = t.unit_applications.where(
         F.col("business_date").between(date_lit(start), date_lit(end)) & is_surr()
-    ).select(APP, ACCOUNT, "total_amount")
+    ).select(APP, ACCOUNT, "business_date", "total_amount")
     accounts = t.accounts.where(F.col("investment_type_id") == 1).select(
         ACCOUNT, INVESTOR, "portfolio_id", "investor_reg_no",
         F.col("business_date").alias("opened"),
@@ -74,7 +75,7 @@ def sip_surrender_report(t: Registry, start: dt.date, end: dt.date) -> DataFrame
     staff = _staff(t).select("user_name", code("employee_code").alias("_rm_code"))
     stock = t.unit_stock.select(APP, "remaining_units")
     return (
-        apps.join(accounts, ACCOUNT)
+        attach_by_day(apps, accounts)
         .join(_funds(t), "portfolio_id")
         .join(investors, INVESTOR)
         .join(stock, APP)
