@@ -1,8 +1,9 @@
 """The registry's scheduled reports as DataFrames.
 
 Each report returns its rows with typed, snake_case columns. The labelled
-sheet that is mailed or downloaded is a separate step (``sheet``), so the
-same rows can be tested, exported as Parquet or laid out for people.
+sheet people read is a separate export step (``plans.sinks.export_report``
+with the labels below), so the same rows can be tested, written as Parquet
+or laid out for people.
 """
 
 from __future__ import annotations
@@ -38,15 +39,6 @@ RM_RANKING_LABELS = ("Serial No", "Name", "Conversion", "Amount")
 CONTACT_LABELS = ("Client Name", "Portfolio Code", "Mobile", "Email")
 
 
-def sheet(df: DataFrame, labels: tuple[str, ...] | None = None) -> DataFrame:
-    """The rows with the column headers people read.
-
-    Without ``labels`` the headers are the column names in upper case.
-    """
-    names = labels or tuple(c.upper() for c in df.columns)
-    return df.toDF(*names)
-
-
 def _funds(t: Registry) -> DataFrame:
     return bounded_broadcast(t.funds.select("portfolio_id", "portfolio_name"))
 

@@ -119,3 +119,32 @@ def test_monthly_flows_stream_counts_late_rows_in_their_month(spark, odd_dir, tm
         .agg(F.coalesce(F.sum(sell_amount()), F.lit(0)).alias("s"), F.coalesce(F.sum(surrender_amount()), F.lit(0)).alias("r"))
     )
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_latest_snapshot_keeps_the_highest_id_across_batches(spark, tmp_path):
+    from decimal import Decimal as D
+
+    from navbook.sources.schemas import UNIT_APPLICATIONS, UNIT_STOCK
+    from tests.conftest import d
+
+    apps = spark.createDataFrame(
+        [(100, 10, d("2024-01-01"), "sell", D("5"), D("50"), "approved", "h"),
+         (101, 10, d("2024-02-01"), "sell", D("5"), D("50"), "approved", "h")],
+        UNIT_APPLICATIONS,
+    )
+    staged, feed = tmp_path / "staged", tmp_path / "feed"
+    feed.mkdir()
+    # Made-up snapshots: the higher id arrives first, a lower id later.
+    spark.createDataFrame([(9, 101, 1, d("2024-02-01"), D("10"), D("10"))], UNIT_STOCK) \
+        .coalesce(1).write.parquet(str(staged / "a"))
+    spark.createDataFrame([(5, 100, 1, d("2024-03-01"), D("1"), D("1")), (7, 999, 1, None, D("3"), D("3"))], UNIT_STOCK) \
+        .coalesce(1).write.parquet(str(staged / "b"))
+    target, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for part in ("a", "b"):
+        for f in os.listdir(staged / part):
+            if f.endswith(".parquet"):
+                os.link(staged / part / f, feed / f"{part}-{f}")
+        stream = read_feed(spark, str(feed), "unit_stock")
+        streams.latest_snapshot_stream(stream, apps, target, ckpt).awaitTermination()
+    rows = streams.read_upserts(spark, target, ["investor_account_id"]).collect()
+    assert [(r["investor_account_id"], r["investor_unit_stock_id"]) for r in rows] == [(10, 9)]
