@@ -29,6 +29,14 @@ def indian_grouping(x: str | Column) -> Column:
     return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(F.concat(sign, body))
 
 
+def round_half_up(x: str | Column) -> Column:
+    """Round to a whole number with halves going up: 2.5 to 3 and -2.5 to -2.
+
+    This is floor(x + 0.5); Spark's ``round`` sends -2.5 to -3.
+    """
+    return F.floor(_col(x) + F.lit(0.5))
+
+
 def na_if_blank(x: str | Column) -> Column:
     """NULL or the empty string become 'N/A'; anything else, blanks included, stays."""
     c = _col(x)

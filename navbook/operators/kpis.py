@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from navbook.functions.codes import is_approved, sell_amount, signed_units, surrender_amount
 from navbook.functions.dates import date_lit, month_start
-from navbook.functions.formatting import indian_grouping, report_day
+from navbook.functions.formatting import indian_grouping, report_day, round_half_up
 from navbook.operators.ledger import (
     ACCOUNT,
     APP,
@@ -347,12 +347,17 @@ def resolve_period(t: Registry, today: dt.date) -> tuple[dt.date, dt.date] | Non
     return None if row is None else (row["period_start"], row["period_end"])
 
 
-def daily_kpi_report(t: Registry, today: dt.date) -> DataFrame:
-    """The KPI row a run on ``today`` reports: month to date, ending at the last business day."""
+def daily_kpi_report(t: Registry, today: dt.date, round_amounts: bool = False) -> DataFrame:
+    """The KPI row a run on ``today`` reports: month to date, ending at the last business day.
+
+    ``round_amounts`` rounds the two money KPIs to whole units, halves up.
+    """
     period = resolve_period(t, today)
-    if period is None:
-        return period_kpis(t, today, today).limit(0)
-    return period_kpis(t, *period)
+    row = period_kpis(t, today, today).limit(0) if period is None else period_kpis(t, *period)
+    if round_amounts:
+        for c in AMOUNT_KPIS:
+            row = row.withColumn(c, round_half_up(c).cast("decimal(28,2)"))
+    return row
 
 
 def kpi_summary_sheet(kpis: DataFrame, today: dt.date) -> DataFrame:

@@ -287,3 +287,15 @@ def test_summary_sheet_lines(spark):
     assert tuple(lines["Total Client"])[1:5] == ("5", "2", "1", "1")
     assert tuple(lines["Total SIP"])[1:5] == ("3", "1", "4", "-3")
     assert tuple(lines["Sale"])[1:] == ("1,23,45,678.5", "-", "1,00,000", "1,22,45,678.5", "01-01-2025")
+
+
+def test_half_up_rounding_of_money(spark, small_dir):
+    from navbook.functions.formatting import round_half_up
+    from navbook.sources.files import Registry
+
+    df = spark.createDataFrame([(D("2.50"),), (D("-2.50"),), (D("1234.49"),)], "x decimal(28,2)")
+    assert [int(r[0]) for r in df.select(round_half_up("x")).collect()] == [3, -2, 1234]
+    t = Registry.load(spark, small_dir)
+    plain = kpis.daily_kpi_report(t, d("2025-01-01")).first()
+    rounded = kpis.daily_kpi_report(t, d("2025-01-01"), round_amounts=True).first()
+    assert rounded["total_sell_amount"] == (plain["total_sell_amount"] + D("0.5")).to_integral_value(rounding="ROUND_FLOOR")
