@@ -34,7 +34,7 @@ def round_half_up(x: str | Column) -> Column:
 
     This is floor(x + 0.5); Spark's ``round`` sends -2.5 to -3.
     """
-    return F.floor(_col(x) + F.lit(0.5))
+    return F.floor(_col(x) + F.lit("0.5").cast("decimal(2,1)"))
 
 
 def na_if_blank(x: str | Column) -> Column:
