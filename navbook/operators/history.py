@@ -28,13 +28,12 @@ from navbook.operators.ledger import (
     INVESTOR,
     STOCK,
     first_transaction,
-    net_units,
-    snapshot_accounts,
 )
 from navbook.sources.files import Registry
 
 DAY = "d"
 DELTA = "delta"
+SNAPSHOT_BEST = "struct<investor_unit_stock_id:bigint,remaining_units:decimal(18,4)>"
 
 
 def _next_month(c: Column) -> Column:
@@ -65,7 +64,47 @@ def _values_at(name: str, events: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
-def _holding_intervals(t: Registry, last_day: dt.date) -> DataFrame:
+def shared_inputs(t: Registry, last_day: dt.date) -> tuple[DataFrame, DataFrame]:
+    """The two per-(account, day) tables every KPI series is derived from.
+
+    ``by_day``: applications summed per (account, posting day), with signed
+    units, purchase-minus-redemption units, an approval flag and the day's
+    approved purchase and redemption money (NULL accounts and days kept).
+    ``snapped``: per account and day, the best snapshot dated that day
+    (``kind`` 'snap', up to ``last_day``) and the posting days of
+    applications that have a snapshot (``kind`` 'app'), from one join of
+    snapshots to their applications.
+    """
+    by_day = t.unit_applications.groupBy(ACCOUNT, "business_date").agg(
+        F.sum(signed_units()).alias("_units"),
+        F.sum(signed_units(with_div=False)).alias("_net"),
+        F.max(is_approved()).alias("_approved"),
+        F.sum(sell_amount()).alias("_sell"),
+        F.sum(surrender_amount()).alias("_surr"),
+    )
+    owners = t.unit_applications.where(F.col(ACCOUNT).isNotNull()).select(
+        APP, ACCOUNT, F.col("business_date").alias("_app_day")
+    )
+    last = date_lit(last_day)
+    snap_day = F.when(F.col("business_date") <= last, F.col("business_date"))
+    app_day = F.when(F.col("_app_day") <= last, F.col("_app_day"))
+    best = F.struct(STOCK, "remaining_units")
+    both = F.array(
+        F.struct(F.lit("snap").alias("kind"), snap_day.alias("day"), best.alias("best")),
+        F.struct(F.lit("app").alias("kind"), app_day.alias("day"), F.lit(None).cast(SNAPSHOT_BEST).alias("best")),
+    )
+    snapped = (
+        t.unit_stock.join(owners, APP)
+        .select(ACCOUNT, F.explode(both).alias("_e"))
+        .select(ACCOUNT, "_e.*")
+        .where(F.col("day").isNotNull())
+        .groupBy(ACCOUNT, "kind", "day")
+        .agg(F.max("best").alias("best"))
+    )
+    return by_day, snapped
+
+
+def _holding_intervals(t: Registry, snapped: DataFrame) -> DataFrame:
     """Per account, the day ranges [lo, hi) during which it is an active holding.
 
     The latest snapshot as of a day is the running maximum, by id, of the
@@ -73,13 +112,8 @@ def _holding_intervals(t: Registry, last_day: dt.date) -> DataFrame:
     account's next snapshot day. The account counts while that snapshot
     shows units and once its approved investor is registered.
     """
-    stock = t.unit_stock.where(
-        F.col("business_date").isNotNull() & (F.col("business_date") <= date_lit(last_day))
-    )
-    per_day = (
-        snapshot_accounts(t.unit_applications, stock)
-        .groupBy(ACCOUNT, "business_date")
-        .agg(F.max(F.struct(STOCK, "remaining_units")).alias("_best"))
+    per_day = snapped.where(F.col("kind") == "snap").select(
+        ACCOUNT, F.col("day").alias("business_date"), F.col("best").alias("_best")
     )
     timeline = Window.partitionBy(ACCOUNT).orderBy("business_date")
     states = per_day.select(
@@ -130,7 +164,7 @@ def _total_investor_events(intervals: DataFrame) -> DataFrame:
     return _events(counts, F.col(DAY), change)
 
 
-def _new_client_events(t: Registry) -> tuple[DataFrame, DataFrame]:
+def _new_client_events(t: Registry, by_day: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Events for new client codes, and the first day a NULL-investor account predates.
 
     An investor is new in the month of its first account and counts from
@@ -138,9 +172,7 @@ def _new_client_events(t: Registry) -> tuple[DataFrame, DataFrame]:
     provided that falls in the same month. A code counts from the earliest
     such date of its investors until the month ends.
     """
-    approved = (
-        t.unit_applications.where(is_approved() & F.col(ACCOUNT).isNotNull()).select(ACCOUNT).distinct()
-    )
+    approved = by_day.where(F.col("_approved") & F.col(ACCOUNT).isNotNull()).select(ACCOUNT).distinct()
     accounts = t.accounts.where(F.col("business_date").isNotNull())
     opened = accounts.where(F.col(INVESTOR).isNotNull()).groupBy(INVESTOR).agg(
         F.min("business_date").alias("_first")
@@ -162,29 +194,29 @@ def _new_client_events(t: Registry) -> tuple[DataFrame, DataFrame]:
     return _month_window(codes, F.col("_q")), null_guard
 
 
-def _new_sip_events(t: Registry) -> DataFrame:
+def _new_sip_events(t: Registry, by_day: DataFrame) -> DataFrame:
     first = first_transaction(t.transactions).where(F.col("business_date").isNotNull())
     sip = (
         t.accounts.where(F.col("investment_type_id") == 1)
         .select(ACCOUNT, INVESTOR)
         .join(t.investors.select(INVESTOR), INVESTOR, "left_semi")
     )
-    with_apps = t.unit_applications.where(F.col(ACCOUNT).isNotNull()).select(ACCOUNT).distinct()
+    with_apps = by_day.where(F.col(ACCOUNT).isNotNull()).select(ACCOUNT).distinct()
     counted = first.join(sip, ACCOUNT, "left_semi").join(with_apps, ACCOUNT, "left_semi")
     return _month_window(counted, F.col("business_date"))
 
 
-def _full_exit_events(t: Registry, last_day: dt.date) -> DataFrame:
+def _full_exit_events(t: Registry, by_day: DataFrame, snapped: DataFrame) -> DataFrame:
     """Client codes with an exited account touched this month and no touched account holding units."""
     touched = (
-        snapshot_accounts(
-            t.unit_applications,
-            t.unit_stock.where(
-                F.col("business_date").isNotNull() & (F.col("business_date") <= date_lit(last_day))
-            ),
-        )
-        .groupBy(ACCOUNT, month_start("business_date").alias("_m"))
-        .agg(F.min("business_date").alias("_seen"))
+        snapped.where(F.col("kind") == "snap")
+        .groupBy(ACCOUNT, month_start("day").alias("_m"))
+        .agg(F.min("day").alias("_seen"))
+    )
+    net = by_day.where(F.col(ACCOUNT).isNotNull()).groupBy(ACCOUNT).agg(F.sum("_net").alias("_net"))
+    status = net.select(
+        ACCOUNT,
+        F.when(F.col("_net") == 0, "zero").when(F.col("_net") > 0, "positive").otherwise("negative").alias("status"),
     )
     investors = t.investors.where(is_approved() & F.col("portfolio_code").isNotNull()).select(
         INVESTOR, "portfolio_code"
@@ -192,7 +224,7 @@ def _full_exit_events(t: Registry, last_day: dt.date) -> DataFrame:
     per_code = (
         touched.join(t.accounts.select(ACCOUNT, INVESTOR), ACCOUNT)
         .join(investors, INVESTOR)
-        .join(net_units(t.unit_applications), ACCOUNT)
+        .join(status, ACCOUNT)
         .groupBy("portfolio_code", "_m")
         .agg(
             F.min(F.when(F.col("status") == "zero", F.col("_seen"))).alias("_z"),
@@ -204,24 +236,23 @@ def _full_exit_events(t: Registry, last_day: dt.date) -> DataFrame:
     return _events(per_code, F.col("_z"), F.lit(1)).unionByName(_events(per_code, stop, F.lit(-1)))
 
 
-def _empty_sip_events(t: Registry, last_day: dt.date) -> DataFrame:
+def _empty_sip_events(t: Registry, by_day: DataFrame, snapped: DataFrame) -> DataFrame:
     """SIP accounts with a snapshotted application this month while they hold exactly 0 units."""
-    snapped = t.unit_stock.where(F.col(APP).isNotNull()).select(APP).distinct()
     sip = (
         t.accounts.where(F.col("investment_type_id") == 1)
         .select(ACCOUNT, INVESTOR)
         .join(t.investors.select(INVESTOR), INVESTOR, "left_semi")
         .select(ACCOUNT)
     )
-    apps = t.unit_applications.where(F.col(ACCOUNT).isNotNull() & F.col("business_date").isNotNull())
     active = (
-        apps.where(F.col("business_date") <= date_lit(last_day))
-        .join(snapped, APP, "left_semi")
-        .groupBy(ACCOUNT, month_start("business_date").alias("_m"))
-        .agg(F.min("business_date").alias("_a"))
+        snapped.where(F.col("kind") == "app")
+        .groupBy(ACCOUNT, month_start("day").alias("_m"))
+        .agg(F.min("day").alias("_a"))
         .join(sip, ACCOUNT, "left_semi")
     )
-    per_day = apps.groupBy(ACCOUNT, "business_date").agg(F.sum(signed_units()).alias("_u"))
+    per_day = by_day.where(F.col(ACCOUNT).isNotNull() & F.col("business_date").isNotNull()).select(
+        ACCOUNT, "business_date", F.col("_units").alias("_u")
+    )
     timeline = Window.partitionBy(ACCOUNT).orderBy("business_date")
     empty = (
         per_day.select(
@@ -240,13 +271,11 @@ def _empty_sip_events(t: Registry, last_day: dt.date) -> DataFrame:
     return _events(spans, F.col("lo"), F.lit(1)).unionByName(_events(spans, F.col("hi"), F.lit(-1)))
 
 
-def _money_events(t: Registry, last_day: dt.date) -> tuple[DataFrame, DataFrame]:
+def _money_events(by_day: DataFrame, last_day: dt.date) -> tuple[DataFrame, DataFrame]:
     daily = (
-        t.unit_applications.where(
-            F.col("business_date").isNotNull() & (F.col("business_date") <= date_lit(last_day))
-        )
+        by_day.where(F.col("business_date").isNotNull() & (F.col("business_date") <= date_lit(last_day)))
         .groupBy("business_date")
-        .agg(F.sum(sell_amount()).alias("_sell"), F.sum(surrender_amount()).alias("_surr"))
+        .agg(F.sum("_sell").alias("_sell"), F.sum("_surr").alias("_surr"))
     )
     sell = _month_window(daily.where(F.col("_sell").isNotNull()), F.col("business_date"), F.col("_sell"))
     surr = _month_window(daily.where(F.col("_surr").isNotNull()), F.col("business_date"), F.col("_surr"))
@@ -254,28 +283,35 @@ def _money_events(t: Registry, last_day: dt.date) -> tuple[DataFrame, DataFrame]
 
 
 def kpi_history(
-    t: Registry, first_day: dt.date, last_day: dt.date, ends: DataFrame | None = None
+    t: Registry,
+    first_day: dt.date,
+    last_day: dt.date,
+    ends: DataFrame | None = None,
+    inputs: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """One KPI row per business date in [first_day, last_day], as the daily job reports it.
 
     ``ends`` (a ``period_end`` column) restricts the rows to chosen dates of
-    the range, e.g. the dates a resumed backfill still lacks.
+    the range, e.g. the dates a resumed backfill still lacks. ``inputs`` may
+    supply ``shared_inputs`` already written out, so that the eight series
+    read them instead of each aggregating the fact tables again.
     """
     if ends is None:
         ends = t.business_calendar.select(F.col("business_date").alias("period_end")).distinct()
     ends = bounded_broadcast(
         ends.where(F.col("period_end").between(date_lit(first_day), date_lit(last_day)))
     )
-    intervals = _holding_intervals(t, last_day)
-    new_clients, null_guard = _new_client_events(t)
-    sell, surr = _money_events(t, last_day)
+    by_day, snapped = inputs if inputs is not None else shared_inputs(t, last_day)
+    intervals = _holding_intervals(t, snapped)
+    new_clients, null_guard = _new_client_events(t, by_day)
+    sell, surr = _money_events(by_day, last_day)
     series = {
         "total_investor": _total_investor_events(intervals),
         "total_sip_investor": _interval_events(intervals.where(F.col("investment_type_id") == 1)),
         "new_added_investor": new_clients,
-        "new_added_sip_investor": _new_sip_events(t),
-        "no_of_full_surrender_investor": _full_exit_events(t, last_day),
-        "no_of_full_surrender_sip_investor": _empty_sip_events(t, last_day),
+        "new_added_sip_investor": _new_sip_events(t, by_day),
+        "no_of_full_surrender_investor": _full_exit_events(t, by_day, snapped),
+        "no_of_full_surrender_sip_investor": _empty_sip_events(t, by_day, snapped),
         "total_sell_amount": sell,
         "total_surrender_amount": surr,
     }
