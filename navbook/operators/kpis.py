@@ -72,10 +72,12 @@ def holding_counts(t: Registry, end: dt.date) -> DataFrame:
 
 
 def total_investor(t: Registry, start: dt.date | None, end: dt.date) -> DataFrame:
+    """Distinct investors with an active holding at ``end`` (``start`` is not used)."""
     return holding_counts(t, end).select("total_investor")
 
 
 def total_sip_investor(t: Registry, start: dt.date | None, end: dt.date) -> DataFrame:
+    """SIP accounts with an active holding at ``end``; an investor's accounts count separately."""
     return holding_counts(t, end).select("total_sip_investor")
 
 
@@ -192,10 +194,12 @@ def sale_amounts(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def total_sell_amount(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
+    """Money of approved, honoured purchases posted in the period."""
     return sale_amounts(t, start, end).select("total_sell_amount")
 
 
 def total_surrender_amount(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
+    """Money of approved redemptions posted in the period, whatever the honour code."""
     return sale_amounts(t, start, end).select("total_surrender_amount")
 
 
