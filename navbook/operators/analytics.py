@@ -277,6 +277,42 @@ def fund_flows_monthly(t: Registry) -> DataFrame:
     )
 
 
+def rm_monthly_flows(t: Registry) -> DataFrame:
+    """Approved purchase and redemption money per relationship manager and month.
+
+    The RM is the agent id of the account's investor (NULL is its own
+    group, unknown ids are kept); ``accounts`` counts the accounts that
+    posted any application that month. Applications are summed per account
+    and month before they meet accounts and investors.
+    """
+    per_account = (
+        t.unit_applications.where(F.col(ACCOUNT).isNotNull() & F.col("business_date").isNotNull())
+        .groupBy(ACCOUNT, month_start("business_date").alias("month"))
+        .agg(F.sum(sell_amount()).alias("_sell"), F.sum(surrender_amount()).alias("_surr"))
+    )
+    owners = t.accounts.select(ACCOUNT, INVESTOR).join(t.investors.select(INVESTOR, "agent_id"), INVESTOR)
+    zero = F.lit(0).cast("decimal(28,2)")
+    out = (
+        per_account.join(owners, ACCOUNT)
+        .groupBy("agent_id", "month")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("accounts"),
+            F.coalesce(F.sum("_sell"), zero).cast("decimal(28,2)").alias("sell_amount"),
+            F.coalesce(F.sum("_surr"), zero).cast("decimal(28,2)").alias("surrender_amount"),
+        )
+    )
+    staff = bounded_broadcast(t.staff.select(F.col("user_id").alias("agent_id"), "user_name"))
+    return out.join(staff, "agent_id", "left").select(
+        "agent_id",
+        "user_name",
+        "month",
+        "accounts",
+        "sell_amount",
+        "surrender_amount",
+        (F.col("sell_amount") - F.col("surrender_amount")).cast("decimal(29,2)").alias("net_flow"),
+    )
+
+
 def fund_holdings_as_of(t: Registry, as_of: dt.date) -> DataFrame:
     """Units held per fund on a date and their value at the latest price up to it."""
     per_fund = (

@@ -361,3 +361,7 @@ def stream_application_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def rm_sip_ranking_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.rm_sip_ranking_history(_t(spark, root), d.HISTORY_FIRST_MONTH, d.PERIOD_END)
+
+
+def rm_monthly_flows(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rm_monthly_flows(_t(spark, root))
