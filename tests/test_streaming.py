@@ -148,3 +148,25 @@ def test_latest_snapshot_keeps_the_highest_id_across_batches(spark, tmp_path):
         streams.latest_snapshot_stream(stream, apps, target, ckpt).awaitTermination()
     rows = streams.read_upserts(spark, target, ["investor_account_id"]).collect()
     assert [(r["investor_account_id"], r["investor_unit_stock_id"]) for r in rows] == [(10, 9)]
+
+
+def test_compacted_upsert_table_reads_the_same(spark, odd_dir, tmp_path):
+    from navbook.streaming.feeds import compact
+
+    t = Registry.load(spark, odd_dir)
+    target = str(tmp_path / "out")
+    keys = ["investor_account_id"]
+    calls = []
+
+    def read():
+        calls.append(compact(spark, target, keys))
+        return streams.read_upserts(spark, target, keys)
+
+    _, got = _feed_in_two_runs(
+        spark, t.unit_applications, "unit_applications", "investor_unit_app_id", tmp_path,
+        lambda feed, ckpt: streams.net_units_stream(feed, target, ckpt),
+        read,
+    )
+    assert len(calls) == 2 and calls[0] < calls[1]
+    assert os.path.isdir(os.path.join(target, "_base", f"upto={calls[0]}"))
+    assert normalise(got.collect()) == normalise(ledger.net_units(t.unit_applications).collect())
