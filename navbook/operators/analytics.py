@@ -558,8 +558,9 @@ def solve_xirr(years: np.ndarray, flows: np.ndarray) -> float | None:
     """The rate in [XIRR_LOW, XIRR_HIGH] at which the flows' present value is zero.
 
     Evaluates the present value on the whole rate grid in one matrix
-    product, takes the first sign change and refines it by bisection to
-    1e-12. None when the flows do not change sign or no root exists.
+    product, takes the first sign change and refines it within that
+    bracket to 1e-12. None when the flows do not change sign or no root
+    exists.
     """
     if flows.size == 0 or not (np.any(flows > 0) and np.any(flows < 0)):
         return None
@@ -570,18 +571,21 @@ def solve_xirr(years: np.ndarray, flows: np.ndarray) -> float | None:
         return float(XIRR_GRID[zero[0]])
     if not change.size:
         return None
-    lo, hi = XIRR_GRID[change[0]], XIRR_GRID[change[0] + 1]
-    f_lo = values[change[0]]
-    while hi - lo > 1e-12 * max(1.0, abs(lo)):
-        mid = (lo + hi) / 2
-        f_mid = _npv(mid, years, flows)
-        if f_mid == 0:
-            return float(mid)
-        if (f_mid > 0) == (f_lo > 0):
-            lo, f_lo = mid, f_mid
+    # Refine inside the bracket with the Illinois variant of regula falsi:
+    # always bracketed like bisection, but converging superlinearly.
+    a, b = XIRR_GRID[change[0]], XIRR_GRID[change[0] + 1]
+    fa, fb = values[change[0]], values[change[0] + 1]
+    for _ in range(200):
+        c = b - fb * (b - a) / (fb - fa)
+        fc = _npv(c, years, flows)
+        if fc == 0 or abs(b - a) <= 1e-12 * max(1.0, abs(c)):
+            return float(c)
+        if (fc > 0) != (fb > 0):
+            a, fa = b, fb
         else:
-            hi = mid
-    return float((lo + hi) / 2)
+            fa = fa / 2
+        b, fb = c, fc
+    return float(b)
 
 
 def _xirr_batch(days: pd.Series, amounts: pd.Series) -> pd.Series:
