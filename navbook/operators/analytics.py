@@ -8,10 +8,13 @@ one row per posting day instead of all of its applications.
 
 from __future__ import annotations
 
+import sys
+
 import datetime as dt
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -39,6 +42,10 @@ from navbook.operators.ledger import (
 from navbook.operators.prefix import running_totals
 from navbook.sources.files import Registry
 
+# Workers need not have this package installed: the Python functions run
+# inside Spark tasks here are shipped by value with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 
 def account_statement(apps: DataFrame) -> DataFrame:

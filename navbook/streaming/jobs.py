@@ -14,9 +14,12 @@ RocksDB state store provider keeps it off the JVM heap.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +38,10 @@ from navbook.operators.ledger import ACCOUNT, APP, STOCK
 from navbook.sources.schemas import UNIT_APPLICATIONS
 from navbook.streaming.feeds import latest_rows, write_batch
 
+# Workers need not have this package installed: the Python functions run
+# inside Spark tasks here are shipped by value with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ZERO_MONEY = "CAST(0 AS DECIMAL(28,2))"
 
 
