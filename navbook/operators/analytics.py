@@ -8,9 +8,8 @@ one row per posting day instead of all of its applications.
 
 from __future__ import annotations
 
-import sys
-
 import datetime as dt
+import sys
 
 import numpy as np
 import pandas as pd
@@ -47,7 +46,6 @@ from navbook.sources.files import Registry
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-
 def account_statement(apps: DataFrame) -> DataFrame:
     """Every dated application with its signed units and the running balance."""
     rows = apps.where(F.col(ACCOUNT).isNotNull() & F.col("business_date").isNotNull()).select(

@@ -15,7 +15,6 @@ RocksDB state store provider keeps it off the JVM heap.
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 import pandas as pd
