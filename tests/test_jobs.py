@@ -107,3 +107,17 @@ def test_report_sheets_carry_their_labels(spark, small_dir, tmp_path):
                       "Surrender Amount", "Unit Held", "RM"]
     assert spark.read.option("header", True).csv(f"{out}/rm_sip_ranking").columns == ["Serial No", "Name", "Conversion", "Amount"]
     assert spark.read.option("header", True).csv(f"{out}/investor_demographics").columns[0] == "INVESTOR_NAME"
+
+
+def test_command_line_runs_the_daily_job_and_backfill(spark, small_dir, tmp_path, capsys):
+    from navbook.plans import cli
+
+    out = str(tmp_path / "daily")
+    assert cli.main(["daily-kpi", "--registry", small_dir, "--out", out, "--today", "2025-01-01"]) == 0
+    assert spark.read.parquet(f"{out}/daily_kpi_report").count() == 1
+    hist = str(tmp_path / "hist")
+    args = ["backfill", "--registry", small_dir, "--out", hist, "--first", "2024-12-01", "--last", "2024-12-05"]
+    assert cli.main(args) == 0
+    assert cli.main(args) == 0
+    printed = capsys.readouterr().out
+    assert "written" in printed and "0 business dates written" in printed
