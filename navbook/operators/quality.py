@@ -202,7 +202,7 @@ def _block_of(value, bounds: list[int]):
     return build(0, len(bounds))
 
 
-def late_applications(apps: DataFrame, blocks: int = 64) -> DataFrame:
+def late_applications(apps: DataFrame, blocks: int | None = None) -> DataFrame:
     """Applications dated before an application recorded earlier (lower id).
 
     The running maximum of dates in id order is computed without a single
@@ -214,6 +214,10 @@ def late_applications(apps: DataFrame, blocks: int = 64) -> DataFrame:
     dated = apps.where(F.col("business_date").isNotNull() & F.col(APP).isNotNull()).select(
         APP, ACCOUNT, "business_date"
     )
+    if blocks is None:
+        # As many blocks as the session's shuffle partitions, so the block
+        # size follows the cluster sizing.
+        blocks = max(16, int(apps.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / blocks for i in range(1, blocks)]
     cuts = sorted({int(b) for b in dated.approxQuantile(APP, probs, 1.0 / (4 * blocks))})
     ranged = dated.withColumn("_block", _block_of(F.col(APP), cuts))
