@@ -164,3 +164,27 @@ def test_single_chain_kpis_equal_the_per_kpi_queries(spark, odd_dir):
     for end in (dt.date(2019, 2, 12), dt.date(2023, 3, 15), dt.date(2024, 12, 31)):
         start = end.replace(day=1)
         assert tuple(kpis.period_kpis(t, start, end).first()) == tuple(kpis.period_kpis_by_parts(t, start, end).first())
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, odd_dir):
+    from navbook.operators import ledger, quality, reports
+    from tests.rows import normalise
+
+    t = Registry.load(spark, odd_dir)
+    shuffled = t.replace(
+        unit_applications=t.unit_applications.repartition(7),
+        unit_stock=t.unit_stock.repartition(5, "business_date"),
+        transactions=t.transactions.repartition(3),
+        accounts=t.accounts.repartition(6),
+    )
+    end = dt.date(2024, 12, 31)
+    checks = [
+        lambda r: kpis.period_kpis(r, end.replace(day=1), end),
+        lambda r: analytics.account_statement(r.unit_applications),
+        lambda r: analytics.fifo_lot_balances(r.unit_applications),
+        lambda r: quality.late_applications(r.unit_applications, blocks=9),
+        lambda r: ledger.first_transaction(r.transactions),
+        lambda r: reports.investor_demographics_report(r, end, dt.date(2025, 1, 1)),
+    ]
+    for make in checks:
+        assert normalise(make(t).collect()) == normalise(make(shuffled).collect())
