@@ -446,7 +446,7 @@ def dormant_accounts(apps: DataFrame, end: dt.date) -> DataFrame:
     )
 
 
-def top_redemptions_monthly(apps: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
+def top_redemptions_monthly(apps: DataFrame, k: int = 10, buckets: int | None = None) -> DataFrame:
     """Per month, the accounts with the largest approved redemption money, ties sharing a rank.
 
     Ranking runs in two rounds: first inside hash buckets of accounts, then
@@ -462,6 +462,9 @@ def top_redemptions_monthly(apps: DataFrame, k: int = 10, buckets: int = 64) ->
         .groupBy(month_start("business_date").alias("month"), ACCOUNT)
         .agg(F.sum("total_amount").cast("decimal(28,2)").alias("amount"))
     )
+    if buckets is None:
+        # Scale the buckets with the session's shuffle partitions.
+        buckets = max(16, int(apps.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
     bucket = F.pmod(F.xxhash64(ACCOUNT), F.lit(buckets))
     local = Window.partitionBy("month", "_bucket").orderBy(F.col("amount").desc())
     candidates = (
