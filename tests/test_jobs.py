@@ -121,3 +121,19 @@ def test_command_line_runs_the_daily_job_and_backfill(spark, small_dir, tmp_path
     assert cli.main(args) == 0
     printed = capsys.readouterr().out
     assert "written" in printed and "0 business dates written" in printed
+
+
+def test_command_line_load_and_reports(spark, small_dir, tmp_path, capsys):
+    from navbook.plans import cli
+
+    loaded = str(tmp_path / "loaded")
+    assert cli.main(["load", "--registry", small_dir, "--out", loaded]) == 0
+    assert "unit_applications: read" in capsys.readouterr().out
+    sheets = str(tmp_path / "sheets")
+    assert cli.main([
+        "reports", "--registry", loaded, "--out", sheets, "--start", "2024-12-01", "--end", "2024-12-31",
+        "--as-of", "2024-12-31", "--today", "2025-01-01", "--exit-start", "2025-02-16",
+        "--exit-end", "2025-02-22", "--contacts-start", "2024-12-01", "--contacts-end", "2025-02-18",
+    ]) == 0
+    for name in ("sip_surrender", "investor_demographics", "rm_sip_ranking", "full_surrender", "investor_contacts"):
+        assert os.path.isdir(os.path.join(sheets, name))
