@@ -8,6 +8,7 @@ notebook calls; the operators themselves take any parameters.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from navbook.operators import analytics, kpis, ledger, quality, reports
@@ -322,8 +323,15 @@ def stream_monthly_flows(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_fund_daily_flows(spark: SparkSession, root: str) -> DataFrame:
     target, ckpt = scratch_folder(spark, "fund-flows"), scratch_folder(spark, "fund-flows-ckpt")
-    accounts = _t(spark, root).accounts
-    _run(streams.fund_daily_flows_stream(_feed(spark, root, "unit_applications"), accounts, target, ckpt))
+    # The account-to-fund lookup is kept for the life of the stream instead of
+    # being read again for every micro-batch.
+    accounts = _t(spark, root).accounts.select(ledger.ACCOUNT, "portfolio_id").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        _run(streams.fund_daily_flows_stream(_feed(spark, root, "unit_applications"), accounts, target, ckpt))
+    finally:
+        accounts.unpersist()
     return streams.read_upserts(spark, target, ["portfolio_id", "business_date"])
 
 
@@ -335,8 +343,14 @@ def stream_first_last_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_latest_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
     target, ckpt = scratch_folder(spark, "holdings-now"), scratch_folder(spark, "holdings-now-ckpt")
-    apps = _t(spark, root).unit_applications
-    _run(streams.latest_snapshot_stream(_feed(spark, root, "unit_stock"), apps, target, ckpt))
+    # The snapshot-to-account lookup is kept for the life of the stream.
+    apps = _t(spark, root).unit_applications.select(ledger.APP, ledger.ACCOUNT).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        _run(streams.latest_snapshot_stream(_feed(spark, root, "unit_stock"), apps, target, ckpt))
+    finally:
+        apps.unpersist()
     return streams.read_upserts(spark, target, [ledger.ACCOUNT])
 
 

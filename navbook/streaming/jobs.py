@@ -100,7 +100,11 @@ def monthly_flows_stream(
 def fund_daily_flows_stream(
     apps: DataFrame, accounts: DataFrame, target: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Approved money per fund and posting date; late rows update their own date."""
+    """Approved money per fund and posting date; late rows update their own date.
+
+    ``accounts`` is joined to every micro-batch; pass a persisted
+    (account, portfolio_id) lookup to avoid reading the table each time.
+    """
     funds = accounts.select(ACCOUNT, "portfolio_id")
     agg = (
         apps.where(F.col("business_date").isNotNull())
@@ -157,7 +161,9 @@ def latest_snapshot_stream(
     """Per account, the snapshot with the highest id seen so far, whatever its date.
 
     Applications are a static lookup from snapshot to account; snapshots
-    whose application is missing are skipped.
+    whose application is missing are skipped. The lookup is joined to every
+    micro-batch, so pass a persisted (application, account) frame to avoid
+    reading the applications table each time.
     """
     owners = apps.where(F.col(ACCOUNT).isNotNull()).select(APP, ACCOUNT)
     agg = (
