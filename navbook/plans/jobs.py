@@ -22,20 +22,13 @@ from navbook.operators import history, kpis, reports
 from navbook.operators.ledger import ACCOUNT
 from navbook.plans.sinks import export_report
 from navbook.sources.conform import conform_table, quarantined, usable
-from navbook.sources.files import Registry, table_path
+from navbook.sources.files import Registry, path_exists, table_path
 from navbook.sources.schemas import SCHEMAS
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _committed_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
     """Values of a partition column whose folders were committed under ``path``."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return set()
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -62,7 +55,7 @@ def registry_load(spark: SparkSession, source_root: str, target_root: str) -> Da
     raw = {}
     for name in SCHEMAS:
         path = table_path(source_root, name)
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             raise FileNotFoundError(f"registry table {name} missing at {path}")
         raw[name] = spark.read.parquet(path)
     rejected = []

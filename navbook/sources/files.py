@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,13 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(root, name, fmt))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 @dataclass(frozen=True)
 class Registry:
     """The registry tables as lazy DataFrames, one attribute per table."""
@@ -43,11 +49,7 @@ class Registry:
     @classmethod
     def load(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "Registry":
         """Read every table found under ``root``; fail when one is missing."""
-        missing = [
-            f.name
-            for f in fields(cls)
-            if "://" not in root and not os.path.exists(table_path(root, f.name, fmt))
-        ]
+        missing = [f.name for f in fields(cls) if not path_exists(spark, table_path(root, f.name, fmt))]
         if missing:
             raise FileNotFoundError(f"registry tables missing under {root}: {', '.join(missing)}")
         return cls(**{f.name: read_table(spark, root, f.name, fmt) for f in fields(cls)})
