@@ -67,8 +67,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to shared storage. Only a local-mode
-    session without the setting gets a fresh folder of its own, which is
-    then recorded in the session so later calls agree.
+    session without the setting gets a fresh folder of its own, which its
+    context then remembers.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -79,7 +79,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="navbook-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
