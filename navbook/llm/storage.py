@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from navbook.session import scratch_folder
+
+
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` as Parquet to a new shared folder and read it back.
+
+    What follows no longer depends on the tasks that computed it, so a lost
+    executor costs a read, not a recomputation.
+    """
+    folder = scratch_folder(frame.sparkSession, name)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
