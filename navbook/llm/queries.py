@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navbook.llm import packing, personal_data, quality_rules
+from navbook.llm import chat, packing, personal_data, quality_rules, repeated_passages
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,22 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *map(count, personal_data.KINDS), F.sha2(joined("base"), 256).alias("base_sha256"),
         joined("spans").alias("spans"),
     )
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation as read back from its formatted text."""
+    done = chat.format_turns(chat.canonical_turns(conversations))
+    turns = chat.read_turns(F.col("formatted"))
+    script = F.array_join(F.transform(turns, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    learned = chat.learned_text(F.col("formatted"), F.col("loss"))
+    return done.select(
+        "conv_id", F.size(turns).cast("long").alias("n_turns"), F.sha2(script, 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many an earlier document has too, and a digest of the rest."""
+    kept = repeated_passages.remove_repeated(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

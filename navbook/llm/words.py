@@ -103,18 +103,30 @@ def _block(data: np.ndarray, bounds: np.ndarray) -> Block:
     return Block(data, bounds, np.searchsorted(starts, bounds), starts, ends, hashes)
 
 
-def window_hashes(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every run of ``size`` words within one row, and its first word's index."""
-    hashes = block.hashes
-    if len(hashes) < size:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    count = len(hashes) - size + 1
+def rolling(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words, rows ignored."""
+    count = max(0, len(hashes) - size + 1)
     total = np.zeros(count, np.uint64)
     for j in range(size):
         total = total * np.uint64(STEP) + hashes[j : j + count]
-    row_end = np.repeat(block.offsets[1:], np.diff(block.offsets))[:count]
-    at = np.flatnonzero(np.arange(count) + size <= row_end)
-    return mix(total[at]), at
+    return mix(total)
+
+
+def window_starts(block: Block, size: int) -> np.ndarray:
+    """First words of the runs of ``size`` words that lie within one row."""
+    row_end = np.repeat(block.offsets[1:], np.diff(block.offsets))
+    return np.flatnonzero(np.arange(len(row_end)) + size <= row_end)
+
+
+def window_hashes(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every run of ``size`` words within one row, and its first word's index."""
+    starts = window_starts(block, size)
+    return rolling(block.hashes, size)[starts], starts
+
+
+def by_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Hashes made different for each row, to compare all rows of a block at once."""
+    return hashes + rows.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
 
 
 def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
@@ -125,6 +137,14 @@ def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def lists(values: np.ndarray, rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Values with their row numbers (ascending) as list offsets and contents."""
-    return np.searchsorted(rows, np.arange(n_rows + 1)), values
+def hash_lists(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """Arrow lists of 64-bit hashes from (row lengths, hashes) of consecutive blocks."""
+    lengths = np.concatenate([np.zeros(1, np.int64), *(n for n, _ in parts)])
+    values = np.concatenate([np.empty(0, np.uint64), *(v for _, v in parts)])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(values.view(np.int64)))
+
+
+def row_lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row bounds and contents of a column of lists of 64-bit hashes; NULL is empty."""
+    lengths = np.asarray(column.value_lengths().fill_null(0)).astype(np.int64)
+    return np.concatenate([[0], np.cumsum(lengths)]), np.asarray(column.flatten()).view(np.uint64)
