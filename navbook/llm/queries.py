@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navbook.llm import chat, packing, personal_data, quality_rules, repeated_passages
+from navbook.llm import chat, packing, personal_data, quality_rules, repeated_passages, similar_documents
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, how many an earlier document has too, and a digest of the rest."""
     kept = repeated_passages.remove_repeated(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links."""
+    return similar_documents.similar_documents(table(spark, folder, "documents"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from navbook.llm.storage import written
 from navbook.llm.words import (
-    Block, by_row, covered, hash_lists, rolling, row_lists, window_starts, word_blocks,
+    Block, by_row, covered, distinct_by_row, hash_lists, rolling, row_lists, window_starts, word_blocks,
 )
 
 WINDOW = 13
@@ -41,15 +41,6 @@ def _windows(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, block.row_of_word()[starts], anchors
 
 
-def _distinct(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes of each row, as (row lengths, hashes)."""
-    order = np.lexsort((hashes, rows))
-    rows, hashes = rows[order], hashes[order]
-    new = np.ones(len(rows), bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
-    return np.bincount(rows[new], minlength=n_rows), hashes[new]
-
-
 def text_anchors(texts: pa.Array) -> pa.Array:
     """Distinct anchors of each text."""
     parts = []
@@ -57,7 +48,7 @@ def text_anchors(texts: pa.Array) -> pa.Array:
         _, rows, anchors = _windows(block)
         new = np.ones(len(rows), bool)
         new[1:] = (rows[1:] != rows[:-1]) | (anchors[1:] != anchors[:-1])
-        parts.append(_distinct(rows[new], anchors[new], len(block.bounds) - 1))
+        parts.append(distinct_by_row(rows[new], anchors[new], len(block.bounds) - 1))
     return hash_lists(parts)
 
 
@@ -71,7 +62,7 @@ def anchored_windows(texts: pa.Array, anchors: pa.Array) -> pa.Array:
         lengths = np.diff(bounds[first : first + n + 1])
         listed = wanted[bounds[first] : bounds[first + n]]
         hit = np.isin(by_row(own, rows), by_row(listed, np.repeat(np.arange(n), lengths)))
-        parts.append(_distinct(rows[hit], rolling(block.hashes, WINDOW)[starts[hit]], n))
+        parts.append(distinct_by_row(rows[hit], rolling(block.hashes, WINDOW)[starts[hit]], n))
         first += n
     return hash_lists(parts)
 

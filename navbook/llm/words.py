@@ -137,6 +137,15 @@ def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def distinct_by_row(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of each row, as (row lengths, hashes)."""
+    order = np.lexsort((hashes, rows))
+    rows, hashes = rows[order], hashes[order]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
+    return np.bincount(rows[new], minlength=n_rows), hashes[new]
+
+
 def hash_lists(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
     """Arrow lists of 64-bit hashes from (row lengths, hashes) of consecutive blocks."""
     lengths = np.concatenate([np.zeros(1, np.int64), *(n for n, _ in parts)])
