@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navbook.llm import chat, packing, personal_data, quality_rules, repeated_passages, similar_documents
+from navbook.llm import (
+    chat, licences, packing, personal_data, quality_rules, repeated_passages, similar_documents,
+    source_mixing,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +67,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links."""
     return similar_documents.similar_documents(table(spark, folder, "documents"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence families that every document's notices name."""
+    return licences.document_licences(table(spark, folder, "documents"))
+
+
+def document_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's domain probabilities, and how often training should see it."""
+    labels = source_mixing.domain_labels(table(spark, folder, "labels"))
+    return source_mixing.document_rates(table(spark, folder, "documents"), labels)
