@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navbook.llm import (
-    chat, licences, packing, personal_data, quality_rules, repeated_passages, similar_documents,
-    source_mixing,
+    chat, licences, packing, personal_data, quality_rules, repeated_passages, search,
+    similar_documents, source_mixing,
 )
 
 
@@ -78,3 +78,10 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's domain probabilities, and how often training should see it."""
     labels = source_mixing.domain_labels(table(spark, folder, "labels"))
     return source_mixing.document_rates(table(spark, folder, "documents"), labels)
+
+
+def related_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit best to each document whose id is divisible by 20."""
+    docs = table(spark, folder, "documents")
+    queries = docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return search.search(docs, queries)

@@ -72,8 +72,12 @@ def byte_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), bounds
 
 
-def word_blocks(texts: pa.Array) -> Iterator[Block]:
-    """Blocks of whole rows, in order, covering every row once."""
+def word_blocks(texts: pa.Array, byte_map: np.ndarray | None = None) -> Iterator[Block]:
+    """Blocks of whole rows, in order, covering every row once.
+
+    ``byte_map`` replaces each byte before words are told apart, for instance to
+    ignore case or to let signs end a word.
+    """
     if not len(texts):
         return
     data, bounds = byte_rows(texts)
@@ -82,7 +86,8 @@ def word_blocks(texts: pa.Array) -> Iterator[Block]:
         last = int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, "right")) - 1
         last = min(max(last, first + 1), len(texts))
         rows = bounds[first : last + 1]
-        yield _block(data[rows[0] : rows[-1]], rows - rows[0])
+        part = data[rows[0] : rows[-1]]
+        yield _block(part if byte_map is None else byte_map[part], rows - rows[0])
         first = last
 
 
