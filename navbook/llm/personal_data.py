@@ -139,7 +139,9 @@ def find_mentions(texts: pa.Array) -> pa.Array:
 def mentions(docs: DataFrame, text_col: str) -> DataFrame:
     """``docs`` with a column ``mentions`` (see MENTION) of each text."""
     fields = ", ".join(part.replace(" ", ":", 1) for part in MENTION.split(", "))
-    return docs.withColumn("mentions", F.arrow_udf(find_mentions, f"array<struct<{fields}>>")(text_col))
+    # Not deterministic, to Spark: otherwise each use of the column would search again.
+    find = F.arrow_udf(find_mentions, f"array<struct<{fields}>>").asNondeterministic()
+    return docs.withColumn("mentions", find(text_col))
 
 
 def trusted_patterns(found: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 A classifier trained on labelled documents gives every document a probability for each
 domain. Each document then gets a rate, how often training should see it, such that
 the expected tokens of every domain meet their target. The rates solve a least-squares
-problem by projected gradient descent: all start at 1, each step moves them against the
-gap between the domain totals and their targets, and none goes below 0.
+problem by projected gradient steps: all start at 1, each step moves them against the gap
+between the domain totals and their targets, scaled by the curvature, and rates below 0
+are projected to 0.
 
-A rate depends on its document's probabilities and the gaps of all steps alone. So a
+A rate depends on its document's probabilities and one number per domain alone. So a
 step is one aggregation of a few sums over all documents, and no rate is ever stored
 between steps.
 """
@@ -18,15 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navbook.llm.storage import written
-from navbook.llm.text_classifier import TextClassifier, words
+from navbook.llm.text_classifier import TextClassifier, once, words
 
 DOMAINS = ["good", "poor", "toxic"]
 # Shares of all tokens that training should see of each domain.
 TARGETS = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
 # The classifier learns from at most this many labelled documents, chosen by a hash.
 MAX_LABELLED = 20_000
-MAX_STEPS = 60
-TOLERANCE = 1e-3
+MAX_STEPS = 20
+TOLERANCE = 1e-4
+SLACK = 1e-3
 
 
 def terms(text: Column) -> Column:
@@ -49,44 +51,39 @@ def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: st
     return TextClassifier(DOMAINS).fit(chosen.join(F.broadcast(labels), "doc_id").select("terms", "label"))
 
 
-def _rate(p: Column, gaps: list[np.ndarray]) -> Column:
-    """The rate after the steps so far: each subtracts its gaps weighted by ``p``, down to 0."""
-    rate = F.lit(1.0)
-    if not gaps:
-        return rate
-    steps = F.array(*(F.array(*(F.lit(float(g)) for g in gap)) for gap in gaps))
+def _rate(p: Column, pull: np.ndarray) -> Column:
+    """1 less the domains' pulls weighted by ``p``, projected to 0 where it is negative."""
+    moved = sum((p[i] * float(-x) for i, x in enumerate(pull)), F.lit(1.0))
+    return F.greatest(F.lit(0.0), moved)
 
-    def move(value: Column, gap: Column) -> Column:
-        pull = F.aggregate(F.zip_with(p, gap, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-        return F.greatest(F.lit(0.0), value - pull)
 
-    return F.aggregate(steps, rate, move)
+def fit_pull(scored: DataFrame, targets: dict[str, float]) -> np.ndarray:
+    """How strongly each domain lowers its documents' rates, from ``scored`` (tokens, p).
 
-
-def fit_gaps(scored: DataFrame, targets: dict[str, float]) -> list[np.ndarray]:
-    """Steps of the descent over ``scored`` (tokens, p): what ``_rate`` subtracts in each."""
+    The rates that follow (see ``_rate``) are those nearest to 1 whose domain totals
+    meet the targets in least squares, with SLACK as the price of missing them.
+    """
     k = len(DOMAINS)
     p, tokens = F.col("p"), F.col("tokens")
-    squares = scored.agg(
-        F.sum("tokens").alias("total"),
-        *(F.sum(tokens * p[i] * p[j]).alias(f"m{i}_{j}") for i in range(k) for j in range(k)),
-    ).first()
-    if not squares.total:
-        return []
-    curvature = np.array(squares[1:]).reshape(k, k) / squares.total
-    # Steps in each direction as long as its curvature allows; a little damping keeps
-    # directions that the corpus hardly has from taking huge ones.
-    scale = np.linalg.inv(curvature + 1e-3 * np.trace(curvature) * np.eye(k))
     wanted = np.array([targets[d] for d in DOMAINS])
-    gaps: list[np.ndarray] = []
+    pull = np.zeros(k)
     for _ in range(MAX_STEPS):
-        rate = _rate(p, gaps)
-        sums = scored.agg(*(F.sum(tokens * p[i] * rate) for i in range(k))).first()
-        gap = np.array(sums) / squares.total - wanted
+        rate = _rate(p, pull)
+        moving = F.when(rate > 0, tokens).otherwise(0)
+        row = scored.agg(
+            F.sum("tokens"), *(F.sum(tokens * p[i] * rate) for i in range(k)),
+            *(F.sum(moving * p[i] * p[j]) for i in range(k) for j in range(k)),
+        ).first()
+        if not row[0]:
+            break
+        sums = np.array(row[1:], float) / row[0]
+        # The gradient, and the curvature over the documents that can still move.
+        gap = sums[:k] - wanted - SLACK * pull
+        curvature = sums[k:].reshape(k, k) + SLACK * np.eye(k)
         if np.abs(gap).max() < TOLERANCE:
             break
-        gaps.append(scale @ gap)
-    return gaps
+        pull = pull + np.linalg.solve(curvature, gap)
+    return pull
 
 
 def document_rates(
@@ -100,7 +97,7 @@ def document_rates(
     text = F.coalesce(text_col, F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.size(words(text)).alias("tokens"), terms(text).alias("terms"))
     scored = written(train(docs, labels, text_col, id_col).probabilities(rows), "domains")
-    return scored.withColumn("rate", _rate(F.col("p"), fit_gaps(scored, targets)))
+    return scored.withColumn("rate", _rate(F.col("p"), fit_pull(scored, targets)))
 
 
 def sample_to_targets(
@@ -115,6 +112,7 @@ def sample_to_targets(
     rows = docs.select(F.struct("*").alias("row"), F.size(words(text)).alias("tokens"), terms(text).alias("terms"))
     model = train(docs, labels, text_col, id_col)
     scored = written(model.probabilities(rows.drop("row")), "domains")
-    rate = _rate(F.col("p"), fit_gaps(scored, targets))
+    pull = fit_pull(scored, targets)
+    rate = once(F.col("p"), lambda p: _rate(p, pull))
     draw = F.pmod(F.xxhash64(F.col(f"row.{id_col}"), F.col(f"row.{text_col}")), F.lit(1_000_000)) / 1_000_000
     return model.probabilities(rows).where(draw < rate).select("row.*")

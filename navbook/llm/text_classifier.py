@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LEARN_PARTITIONS = 4
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
 
@@ -16,6 +19,11 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_GAP), lambda w: w != "")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 class TextClassifier:
     """Class probabilities of rows with a ``terms`` array.
 
@@ -23,7 +31,7 @@ class TextClassifier:
     row then belongs to the only class, or to ``classes[0]``.
     """
 
-    def __init__(self, classes: list[str], n_features: int = 1 << 16, regularisation: float = 1e-3) -> None:
+    def __init__(self, classes: list[str], n_features: int = 1 << 15, regularisation: float = 1e-3) -> None:
         self.classes = classes
         self.hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
         self.regularisation = regularisation
@@ -34,7 +42,8 @@ class TextClassifier:
         """Learn from rows (terms, label), each class weighted alike."""
         place = F.array_position(F.array(*map(F.lit, self.classes)), F.col("label")) - 1
         rows = self.hashing.transform(labelled.withColumn("place", place.cast("double"))).select("features", "place")
-        rows = rows.where("place >= 0").persist()
+        # Learning goes over the few labelled rows many times: few partitions, kept in memory.
+        rows = rows.where("place >= 0").coalesce(LEARN_PARTITIONS).persist()
         counts = {int(row.place): row["count"] for row in rows.groupBy("place").count().collect()}
         if len(counts) < 2:
             self.only = self.classes[next(iter(counts), 0)]
@@ -55,7 +64,7 @@ class TextClassifier:
             sure = F.array(*(F.lit(float(c == self.only)) for c in self.classes))
             return rows.withColumn("p", sure).drop("terms")
         scored = self.model.transform(self.hashing.transform(rows))
-        known = vector_to_array("probability")
         # The model has no entry for classes after the last one it saw.
-        p = F.transform(F.sequence(F.lit(0), F.lit(len(self.classes) - 1)), lambda k: F.coalesce(F.get(known, k), F.lit(0.0)))
-        return scored.withColumn("p", p).select(*(c for c in rows.columns if c != "terms"), "p")
+        padded = F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), len(self.classes)))
+        scored = scored.withColumn("p", F.slice(padded, 1, len(self.classes)))
+        return scored.select(*(c for c in rows.columns if c != "terms"), "p")
