@@ -9,12 +9,13 @@ its size, so the work narrows first:
    one, so a document has about one anchor for five words.
 2. Only runs whose anchor occurs in two or more documents are compared, by hash.
 
-Counts and first documents are partial aggregates, so a passage that a third of all
-documents share reaches its group as one row per task.
+Equal hashes are found by sorting, in ranges that also split a passage which a third of
+all documents share.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
@@ -97,10 +98,54 @@ def remove_windows(texts: pa.Array, windows: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "kept"])
 
 
-def _shared(found: DataFrame) -> DataFrame:
-    """(hash, first) of the hashes in the rows (hash, doc_id) that two or more ids have."""
-    groups = found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return groups.where("first < last").select("hash", "first")
+def mark_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (hash, doc_id) of hashes that several ids have, from rows sorted by both.
+
+    ``later`` tells all ids but the first. The first and last hash may continue in the
+    neighbouring partitions; their rows are marked as ``edge`` and not yet decided.
+    """
+    opening = current = None
+    first_doc, told = 0, False
+    for batch in batches:
+        hashes, docs = (np.asarray(column) for column in batch.columns)
+        if not len(hashes):
+            continue
+        opening = hashes[0] if opening is None else opening
+        starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(hashes))))
+        firsts, open_runs = docs[starts], np.ones(len(starts), bool)
+        if hashes[0] == current:
+            firsts[0], open_runs[0] = first_doc, not told
+        later = docs > firsts[run]
+        repeated = np.bincount(run[later], minlength=len(starts)) > 0
+        tell = repeated & open_runs
+        edge = hashes == opening
+        out = later | edge
+        yield _marks(hashes[out], docs[out], later[out], edge[out])
+        yield _marks(hashes[starts[tell]], firsts[tell], np.zeros(tell.sum(), bool), hashes[starts[tell]] == opening)
+        current, first_doc, told = hashes[-1], firsts[-1], bool(repeated[-1] or not open_runs[-1])
+    if current is not None:
+        yield _marks(np.array([current]), np.array([first_doc]), np.array([False]), np.array([True]))
+
+
+def _marks(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "doc_id", "later", "edge"])
+
+
+def _repeats(found: DataFrame) -> DataFrame:
+    """(hash, doc_id, later) of the hashes in rows (hash, doc_id) that two or more ids have.
+
+    One sort by ranges of hash and id brings equal hashes together and still spreads a
+    hash that many documents share; only hashes at the ends of a range, two per range
+    at most, are counted across ranges.
+    """
+    parts = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = found.select("hash", "doc_id").repartitionByRange(parts, "hash", "doc_id").sortWithinPartitions("hash", "doc_id")
+    marked = ordered.mapInArrow(mark_repeats, "hash long, doc_id long, later boolean, edge boolean")
+    edges = marked.where("edge")
+    ends = edges.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    decided = edges.join(F.broadcast(ends), "hash").select("hash", "doc_id", (F.col("doc_id") > F.col("first")).alias("later"))
+    return marked.where("not edge").select("hash", "doc_id", "later").unionByName(decided)
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -110,10 +155,10 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     input: a passage counts as present in a document that loses it too. NULL texts
     are empty; rows without an id, or with the same id, lose nothing to each other.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     hashes = "array<long>"
     anchors = texts.select("doc_id", F.explode(F.arrow_udf(text_anchors, hashes)("text")).alias("hash"))
-    shared = anchors.join(_shared(anchors), "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("anchors"))
+    shared = _repeats(anchors.where("doc_id is not null")).groupBy("doc_id").agg(F.collect_set("hash").alias("anchors"))
     shared = written(shared, "anchors")
     # Both joins below read the texts in this partitioning, which Spark shuffles once.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -121,9 +166,6 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     windows = placed.join(shared, "doc_id").select(
         "doc_id", F.explode(F.arrow_udf(anchored_windows, hashes)("text", "anchors")).alias("hash")
     )
-    repeated = (
-        windows.join(_shared(windows), "hash").where("doc_id > first")
-        .groupBy("doc_id").agg(F.collect_set("hash").alias("windows"))
-    )
+    repeated = _repeats(windows).where("later").groupBy("doc_id").agg(F.collect_set("hash").alias("windows"))
     kept = placed.join(repeated, "doc_id", "left").withColumn("kept", F.arrow_udf(remove_windows, KEPT)("text", "windows"))
     return kept.select("doc_id", "kept.*")
