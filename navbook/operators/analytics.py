@@ -28,7 +28,6 @@ from navbook.functions.codes import (
     surrender_amount,
 )
 from navbook.functions.dates import age_years, date_lit, month_start
-from navbook.functions.sizing import bounded_broadcast
 from navbook.operators.ledger import (
     ACCOUNT,
     APP,
@@ -117,7 +116,7 @@ def fund_aum_daily(t: Registry, first_day: dt.date, last_day: dt.date) -> DataFr
     ).select("business_date").distinct()
     fund_ids = flows.select("portfolio_id").distinct()
     # The output grid itself: funds (a fixed list) by the business days of the range.
-    markers = fund_ids.crossJoin(bounded_broadcast(days))
+    markers = fund_ids.crossJoin(F.broadcast(days))
 
     timeline = (
         flows.select("portfolio_id", "business_date", "units",
@@ -152,7 +151,7 @@ def fund_aum_daily(t: Registry, first_day: dt.date, last_day: dt.date) -> DataFr
         "business_date",
         units.alias("units"),
         price.alias("price"),
-        (F.col("_units").cast("decimal(19,4)") * price).cast("decimal(38,8)").alias("value"),
+        (F.col("_units").cast("decimal(23,4)") * price.cast("decimal(14,4)")).cast("decimal(38,8)").alias("value"),
     )
 
 
@@ -223,8 +222,10 @@ def approx_investors_by_fund_month(t: Registry, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct(INVESTOR, rsd).alias("_est")
     )
     small = estimate.where(F.col("_est") < EXACT_BELOW).select("portfolio_id", "month")
+    # Null-safe, as accounts without a fund form a group too.
+    same_group = [pairs[k].eqNullSafe(small[k]) for k in ("portfolio_id", "month")]
     exact = (
-        pairs.join(small, ["portfolio_id", "month"], "left_semi")
+        pairs.join(small, same_group, "left_semi")
         .groupBy("portfolio_id", "month")
         .agg(F.count_distinct(INVESTOR).alias("_exact"))
     )
@@ -306,7 +307,7 @@ def rm_monthly_flows(t: Registry) -> DataFrame:
             F.coalesce(F.sum("_surr"), zero).cast("decimal(28,2)").alias("surrender_amount"),
         )
     )
-    staff = bounded_broadcast(t.staff.select(F.col("user_id").alias("agent_id"), "user_name"))
+    staff = t.staff.select(F.col("user_id").alias("agent_id"), "user_name")
     return out.join(staff, "agent_id", "left").select(
         "agent_id",
         "user_name",
@@ -329,14 +330,14 @@ def fund_holdings_as_of(t: Registry, as_of: dt.date) -> DataFrame:
             F.sum("units_held").cast("decimal(38,4)").alias("units"),
         )
     )
-    prices = bounded_broadcast(_price_as_of(t.nav, as_of))
+    prices = _price_as_of(t.nav, as_of)
     return per_fund.join(prices, "portfolio_id", "left").select(
         "portfolio_id",
         "accounts_holding",
         "units",
         "price_date",
         "sell_price",
-        (F.col("units").cast("decimal(19,4)") * F.col("sell_price")).cast("decimal(38,8)").alias("value"),
+        (F.col("units").cast("decimal(23,4)") * F.col("sell_price").cast("decimal(14,4)")).cast("decimal(38,8)").alias("value"),
     )
 
 
@@ -358,7 +359,7 @@ def rm_book_summary(t: Registry, end: dt.date) -> DataFrame:
             F.coalesce(F.sum("_units"), F.lit(0)).cast("decimal(38,4)").alias("snapshot_units"),
         )
     )
-    staff = bounded_broadcast(t.staff.select(F.col("user_id").alias("agent_id"), "user_name"))
+    staff = t.staff.select(F.col("user_id").alias("agent_id"), "user_name")
     return book.join(staff, "agent_id", "left").select(
         "agent_id", "user_name", "investors", "active_accounts", "active_sip_accounts", "snapshot_units"
     )
@@ -627,7 +628,7 @@ def account_xirr(t: Registry, as_of: dt.date) -> DataFrame:
             F.when(flag == "sell", -F.col("total_amount")).otherwise(F.col("total_amount")).alias("cf"),
         )
     )
-    prices = bounded_broadcast(_price_as_of(t.nav, as_of).where(F.col("sell_price").isNotNull()))
+    prices = _price_as_of(t.nav, as_of).where(F.col("sell_price").isNotNull())
     terminal = (
         units_held(t.unit_applications, as_of)
         .join(t.accounts.select(ACCOUNT, "portfolio_id"), ACCOUNT)

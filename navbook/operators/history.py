@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from navbook.functions.codes import is_approved, sell_amount, signed_units, surrender_amount
 from navbook.functions.dates import date_lit, month_start
-from navbook.functions.sizing import bounded_broadcast
 from navbook.operators.kpis import AMOUNT_KPIS, COUNT_KPIS, KPI_COLUMNS
 from navbook.operators.ledger import (
     ACCOUNT,
@@ -298,7 +297,7 @@ def kpi_history(
     """
     if ends is None:
         ends = t.business_calendar.select(F.col("business_date").alias("period_end")).distinct()
-    ends = bounded_broadcast(
+    ends = F.broadcast(
         ends.where(F.col("period_end").between(date_lit(first_day), date_lit(last_day)))
     )
     by_day, snapped = inputs if inputs is not None else shared_inputs(t, last_day)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from navbook.functions.codes import code, is_approved, is_surr, signed_units
 from navbook.functions.dates import date_lit
-from navbook.functions.sizing import bounded_broadcast
 from navbook.sources.files import Registry
 
 ACCOUNT = "investor_account_id"
@@ -277,7 +276,7 @@ def current_valuation(t: Registry) -> DataFrame:
         stock.withColumn("_last", F.max("business_date").over(by_app))
         .where((F.col("business_date") == F.col("_last")) & (F.col("free_units") > 0))
     )
-    prices = bounded_broadcast(latest_nav(t.nav).select("portfolio_id", "sell_price"))
+    prices = latest_nav(t.nav).select("portfolio_id", "sell_price")
     return latest_stock.join(prices, "portfolio_id").select(
         ACCOUNT,
         APP,

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navbook.functions.codes import APPROVED, HONOURED, VALID_FLAGS, code, is_surr, signed_units
-from navbook.functions.sizing import bounded_broadcast
 from navbook.operators.ledger import ACCOUNT, APP, INVESTOR, STOCK, net_units, units_held
 from navbook.operators.prefix import running_totals
 from navbook.sources.files import Registry
@@ -168,7 +167,7 @@ def code_value_profile(t: Registry) -> DataFrame:
 
 def rm_link_mismatch(t: Registry) -> DataFrame:
     """Investors whose employee code and agent id point to different or missing RMs."""
-    staff = bounded_broadcast(
+    staff = (
         t.staff.select(F.col("user_id").alias("agent_id"), F.col("employee_code").alias("agent_code"))
     )
     rows = t.investors.select(INVESTOR, "employee_code", "agent_id").join(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from navbook.functions.codes import code, is_approved, is_sell, is_surr
 from navbook.functions.dates import age_years, date_lit, months_crossed
 from navbook.functions.formatting import indian_grouping, na_if_blank
-from navbook.functions.sizing import bounded_broadcast
 from navbook.operators.ledger import (
     ACCOUNT,
     APP,
@@ -40,11 +39,11 @@ CONTACT_LABELS = ("Client Name", "Portfolio Code", "Mobile", "Email")
 
 
 def _funds(t: Registry) -> DataFrame:
-    return bounded_broadcast(t.funds.select("portfolio_id", "portfolio_name"))
+    return t.funds.select("portfolio_id", "portfolio_name")
 
 
 def _staff(t: Registry) -> DataFrame:
-    return bounded_broadcast(t.staff.select("user_id", "user_name", "employee_code"))
+    return t.staff.select("user_id", "user_name", "employee_code")
 
 
 def sip_surrender_report(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
@@ -108,7 +107,7 @@ def investor_demographics_report(t: Registry, as_of: dt.date, today: dt.date) ->
     """
     holdings = active_latest_snapshots(t, as_of).where(F.col("investor_name").isNotNull())
     app_dates = t.unit_applications.select(APP, F.col("business_date").alias("_app_date"))
-    occupations = bounded_broadcast(t.occupations)
+    occupations = t.occupations
     value = current_valuation(t).select(
         F.col(APP), "portfolio_id", F.col("value").alias("current_investment")
     )

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from navbook.functions.codes import signed_units
 from navbook.functions.dates import date_lit
-from navbook.functions.sizing import bounded_broadcast
 from navbook.operators import history, kpis, reports
 from navbook.operators.ledger import ACCOUNT
 from navbook.plans.sinks import export_report
@@ -65,37 +64,37 @@ def registry_load(spark: SparkSession, source_root: str, target_root: str) -> Da
         rejected.append(quarantined(conformed, name))
     quarantine_path = f"{target_root.rstrip('/')}/_quarantine"
     reduce(DataFrame.unionByName, rejected).write.mode("overwrite").parquet(quarantine_path)
-    return load_counts(spark, target_root)
+    return load_counts(spark, source_root, target_root)
 
 
-def load_counts(spark: SparkSession, target_root: str) -> DataFrame:
-    """rows_read, rows_written and rows_quarantined per table of a finished load."""
+def load_counts(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
+    """rows_read, rows_written and rows_quarantined per table of a finished load.
+
+    Each is counted in its own files, so a row that a load lost would show.
+    """
     spark.catalog.refreshByPath(target_root)
-    written = reduce(
-        DataFrame.unionByName,
-        [
-            spark.read.parquet(table_path(target_root, name)).agg(
-                F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_written")
+
+    def rows(root: str, column: str) -> DataFrame:
+        counts = [
+            spark.read.parquet(table_path(root, name)).agg(
+                F.lit(name).alias("table_name"), F.count(F.lit(1)).alias(column)
             )
             for name in SCHEMAS
-        ],
-    )
+        ]
+        return reduce(DataFrame.unionByName, counts)
+
+    written = rows(source_root, "rows_read").join(rows(target_root, "rows_written"), "table_name")
     rejected = (
         spark.read.parquet(f"{target_root.rstrip('/')}/_quarantine")
         .groupBy("table_name")
         .agg(F.count(F.lit(1)).alias("rows_quarantined"))
     )
-    out = written.join(rejected, "table_name", "left").select(
+    return written.join(rejected, "table_name", "left").select(
         "table_name",
+        "rows_read",
         "rows_written",
         F.coalesce("rows_quarantined", F.lit(0)).alias("rows_quarantined"),
     )
-    return out.select(
-        "table_name",
-        (F.col("rows_written") + F.col("rows_quarantined")).cast("bigint").alias("rows_read"),
-        F.col("rows_written").cast("bigint"),
-        F.col("rows_quarantined").cast("bigint"),
-    )
 
 
 # Daily KPI report ------------------------------------------------------------------
@@ -224,7 +223,7 @@ def daily_holdings_merge(
         .agg(F.sum(signed_units()).alias("units"))
     )
     changes = (
-        per_day.join(bounded_broadcast(mapping), "business_date")
+        per_day.join(F.broadcast(mapping), "business_date")
         .groupBy("merge_date", ACCOUNT)
         .agg(F.sum("units").cast("decimal(28,4)").alias("units"))
     )

@@ -28,5 +28,8 @@ def export_report(
         out = out.coalesce(1)
     writer = out.write.mode("overwrite")
     if fmt == "csv":
-        writer = writer.option("header", True)
+        # Text is written as it is: blanks stay, and quotes are doubled.
+        writer = writer.options(
+            header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
     writer.format(fmt).save(path)

@@ -12,56 +12,68 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 from navbook.functions.codes import code
 from navbook.sources.schemas import CODE_COLUMNS, KEY_COLUMNS, SCHEMAS
 
 
-def _typed(raw: DataFrame, schema: StructType) -> tuple[list[Column], Column]:
-    """Typed columns and a reason column (NULL when the row is usable)."""
+def _survives(src: Column, kind: DataType, typed: Column) -> Column:
+    """Whether a cast kept the value: 1.9 does not fit a whole number, nor 0.001 two decimals."""
+    if not isinstance(kind, StringType):
+        return typed.cast(kind).eqNullSafe(src)
+    exact = src.try_cast("decimal(38,18)")
+    return exact.isNull() | exact.eqNullSafe(typed.try_cast("decimal(38,18)"))
+
+
+def _typed(raw: DataFrame, schema: StructType) -> tuple[list[Column], list[Column]]:
+    """Typed columns, and for each a reason that is NULL when its value fits."""
+    absent = [name for name in schema.names if name not in raw.columns]
+    if absent:
+        raise ValueError(f"declared columns are missing: {', '.join(absent)}")
     columns, misfits = [], []
     for field in schema.fields:
-        if field.name in raw.columns:
-            src = F.col(field.name)
-            typed = src.try_cast(field.dataType)
-            misfits.append(F.when(src.isNotNull() & typed.isNull(), F.lit(f"type:{field.name}")))
-        else:
-            typed = F.lit(None).cast(field.dataType)
+        src, kind = F.col(field.name), raw.schema[field.name].dataType
+        typed = src.try_cast(field.dataType)
+        if kind != field.dataType:
+            lost = typed.isNull()
+            if isinstance(field.dataType, NumericType):
+                lost = lost | ~_survives(src, kind, typed)
+            misfits.append(F.when(src.isNotNull() & lost, F.lit(f"type:{field.name}")))
         columns.append(typed.alias(field.name))
     return columns, misfits
 
 
 def conform_table(raw: DataFrame, name: str) -> DataFrame:
-    """Cast to the declared schema, normalise codes, and add a ``_reason`` column.
+    """Cast to the declared schema, normalise codes, and add ``_reason`` and ``_raw``.
 
     ``_reason`` is NULL for usable rows, ``key_null`` when a key column is
-    missing and ``type:<column>`` when a value does not fit its type.
+    missing and ``type:<column>`` when a value does not fit its type. ``_raw`` has
+    such rows as they were read, as JSON. A declared column that ``raw`` lacks is an
+    error.
     """
     schema = SCHEMAS[name]
     columns, misfits = _typed(raw, schema)
     key_null = reduce(
         lambda a, b: a | b,
-        [F.col(k).isNull() if k in raw.columns else F.lit(True) for k in KEY_COLUMNS[name]],
+        [F.col(k).isNull() for k in KEY_COLUMNS[name]],
     )
     reason = F.when(key_null, F.lit("key_null")).otherwise(
         F.coalesce(*misfits, F.lit(None).cast("string"))
     )
-    out = raw.select(*columns, reason.alias("_reason"))
+    unread = F.when(reason.isNotNull(), F.to_json(F.struct(*raw.columns)))
+    out = raw.select(*columns, reason.alias("_reason"), unread.alias("_raw"))
     for c in CODE_COLUMNS.get(name, ()):
         out = out.withColumn(c, code(c))
     return out
 
 
 def usable(conformed: DataFrame) -> DataFrame:
-    return conformed.where(F.col("_reason").isNull()).drop("_reason")
+    return conformed.where(F.col("_reason").isNull()).drop("_reason", "_raw")
 
 
 def quarantined(conformed: DataFrame, name: str) -> DataFrame:
-    """Rejected rows as (table_name, reason, row as JSON)."""
-    values = [c for c in conformed.columns if c != "_reason"]
+    """Rejected rows as (table_name, reason, row as read, in JSON)."""
     return conformed.where(F.col("_reason").isNotNull()).select(
-        F.lit(name).alias("table_name"),
-        F.col("_reason").alias("reason"),
-        F.to_json(F.struct(*values)).alias("row"),
+        F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), F.col("_raw").alias("row")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from navbook.sources.files import Registry
@@ -21,11 +22,11 @@ def run_report_sql(
     """Run one SELECT over the registry tables with named parameters.
 
     Parameters are bound by Spark (``:start``, ``:end`` in the text), never
-    spliced into the string, and the statement must be a query: anything
-    that is not a SELECT or WITH statement is refused.
+    spliced into the string. The text is run as a subquery, where Spark accepts
+    nothing but a query, so a statement that writes is refused.
     """
-    head = sql.lstrip().split(None, 1)[0].upper() if sql.strip() else ""
-    if head not in ("SELECT", "WITH"):
-        raise ValueError("only SELECT statements can be run over the registry")
     register_views(t)
-    return spark.sql(sql, args=params or {})
+    try:
+        return spark.sql(f"SELECT * FROM (\n{sql.strip().removesuffix(';')}\n)", args=params or {})
+    except ParseException as error:
+        raise ValueError("only a SELECT statement can be run over the registry") from error

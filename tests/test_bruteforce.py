@@ -14,6 +14,7 @@ from navbook.operators import analytics, history, kpis
 from navbook.operators.prefix import running_totals
 from navbook.plans import defaults as d
 from navbook.sources.files import Registry
+from tests.conftest import make_registry
 
 
 def _flag(v):
@@ -188,3 +189,14 @@ def test_results_do_not_depend_on_input_partitioning(spark, odd_dir):
     ]
     for make in checks:
         assert normalise(make(t).collect()) == normalise(make(shuffled).collect())
+
+
+def test_small_groups_are_exact_without_a_fund_too(spark):
+    accounts = [(i, i, None, None, 2, None) for i in range(99)]
+    applied = [
+        (i * 40 + m, i, dt.date(2020 + m // 12, m % 12 + 1, 5), "sell", None, None, "approved", "h")
+        for i in range(99) for m in range(40)
+    ]
+    t = make_registry(spark, accounts=accounts, unit_applications=applied)
+    found = analytics.approx_investors_by_fund_month(t).collect()
+    assert [r["investors"] for r in found] == [99] * 40

@@ -1,15 +1,18 @@
-"""Sources and helpers: SQL runner, conform, size-checked broadcast, feeds."""
+"""Sources and helpers: SQL runner, conform, written reports, feeds."""
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
-from navbook.functions.sizing import bounded_broadcast
+from navbook.plans.sinks import export_report
 from navbook.sources.conform import conform_table, quarantined, usable
 from navbook.sources.files import Registry
+from navbook.sources.schemas import SCHEMAS
 from navbook.sources.sql_runner import run_report_sql
 
 
@@ -27,24 +30,50 @@ def test_sql_runner_refuses_statements_that_are_not_queries(spark, small_dir):
         run_report_sql(spark, t, "DROP TABLE investors")
 
 
-def test_conform_normalises_codes_and_keeps_other_values(spark):
-    raw = spark.createDataFrame(
-        [(1, 10, " Sell ", "APPROVED ", "H"), (None, 11, "surr", "approved", "h")],
-        "investor_unit_app_id long, investor_account_id long, sell_surr_flag string, msg_status string, "
-        "honor_dishonor_cancel string",
-    )
-    conformed = conform_table(raw, "unit_applications")
-    good = usable(conformed).collect()
-    assert [(r["sell_surr_flag"], r["msg_status"], r["honor_dishonor_cancel"]) for r in good] == [(" sell", "approved", "h")]
-    assert good[0]["no_of_units"] is None
-    assert [r["reason"] for r in quarantined(conformed, "unit_applications").collect()] == ["key_null"]
-
-
-def test_broadcast_only_below_the_row_cap(spark):
-    small = spark.range(10)
-    assert "broadcast" in bounded_broadcast(small, 100)._jdf.queryExecution().analyzed().toString().lower()
-    big = spark.range(1000)
-    assert "broadcast" not in bounded_broadcast(big, 100)._jdf.queryExecution().analyzed().toString().lower()
+def test_sql_runner_refuses_a_query_that_writes(spark, small_dir):
+    t = Registry.load(spark, small_dir)
+    with pytest.raises(ValueError):
+        run_report_sql(spark, t, "WITH x AS (SELECT 1 AS a) INSERT INTO investors SELECT a FROM x")
+
+
+def test_sql_runner_takes_comments_and_a_closing_semicolon(spark, small_dir):
+    t = Registry.load(spark, small_dir)
+    assert run_report_sql(spark, t, "-- how many\nSELECT 7 AS n -- seven\n;").first()["n"] == 7
+
+
+def raw_applications(spark, *rows):
+    """Applications as (id, units, flag), units as text; all other columns NULL."""
+    columns = [f.name for f in SCHEMAS["unit_applications"].fields]
+    given = spark.createDataFrame(rows, "investor_unit_app_id double, no_of_units string, sell_surr_flag string")
+    return given.select(*(F.col(c) if c in given.columns else F.lit(None).cast("string").alias(c) for c in columns))
+
+
+def test_conform_normalises_codes(spark):
+    good = usable(conform_table(raw_applications(spark, (1.0, "2.50", " Sell ")), "unit_applications")).first()
+    assert (good["investor_unit_app_id"], str(good["no_of_units"]), good["sell_surr_flag"]) == (1, "2.5000", " sell")
+
+
+def test_quarantine_keeps_what_was_read(spark):
+    raw = raw_applications(spark, (None, "1", "surr"), (1.9, "1", "x"), (2.0, "x7", "y"), (3.0, "0.00001", "z"))
+    rejected = quarantined(conform_table(raw, "unit_applications"), "unit_applications").collect()
+    found = {r["reason"] + " " + json.loads(r["row"])["sell_surr_flag"]: json.loads(r["row"]) for r in rejected}
+    assert set(found) == {
+        "key_null surr", "type:investor_unit_app_id x", "type:no_of_units y", "type:no_of_units z",
+    }
+    assert found["type:investor_unit_app_id x"]["investor_unit_app_id"] == 1.9
+    assert found["type:no_of_units y"]["no_of_units"] == "x7"
+
+
+def test_conform_refuses_a_table_without_a_declared_column(spark):
+    with pytest.raises(ValueError, match="no_of_units"):
+        conform_table(raw_applications(spark, (1.0, "1", "x")).drop("no_of_units"), "unit_applications")
+
+
+def test_csv_keeps_blanks_and_quotes(spark, tmp_path):
+    texts = ["  ", " A1 ", 'say "hi", then go', "plain"]
+    export_report(spark.createDataFrame([(t,) for t in texts], "t string"), str(tmp_path / "out"), single_file=True)
+    with next((tmp_path / "out").glob("*.csv")).open(newline="") as lines:
+        assert [row[0] for row in csv.reader(lines)] == ["t", *texts]
 
 
 def test_registry_load_fails_when_a_table_is_missing(spark, tmp_path):
