@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navbook.llm.storage import written
-from navbook.llm.text_classifier import TextClassifier, once, words
+from navbook.llm.text_classifier import TextClassifier, words
 
 DOMAINS = ["good", "poor", "toxic"]
 # Shares of all tokens that training should see of each domain.
@@ -47,8 +47,9 @@ def domain_labels(labels: DataFrame) -> DataFrame:
 def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> TextClassifier:
     """Domain classifier from the documents that ``labels`` (doc_id, label) names."""
     # MAX_LABELLED bounds what is broadcast, and texts stay where they are read.
-    chosen = docs.select(F.col(id_col).alias("doc_id"), terms(F.col(text_col)).alias("terms"))
-    return TextClassifier(DOMAINS).fit(chosen.join(F.broadcast(labels), "doc_id").select("terms", "label"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    chosen = texts.join(F.broadcast(labels), "doc_id")
+    return TextClassifier(DOMAINS).fit(chosen.select(terms(F.col("text")).alias("terms"), "label"))
 
 
 def _rate(p: Column, pull: np.ndarray) -> Column:
@@ -106,13 +107,11 @@ def sample_to_targets(
     """The rows of ``docs``, all columns, each kept with a chance of its rate.
 
     Rates of 1 and more always keep the row, once. The draw is a hash of id and text,
-    so a second run keeps the same rows.
+    so a second run keeps the same rows. Rows are written once with their probabilities,
+    which costs less than classifying every text again to draw it.
     """
     text = F.coalesce(text_col, F.lit(""))
     rows = docs.select(F.struct("*").alias("row"), F.size(words(text)).alias("tokens"), terms(text).alias("terms"))
-    model = train(docs, labels, text_col, id_col)
-    scored = written(model.probabilities(rows.drop("row")), "domains")
-    pull = fit_pull(scored, targets)
-    rate = once(F.col("p"), lambda p: _rate(p, pull))
+    scored = written(train(docs, labels, text_col, id_col).probabilities(rows), "domains")
     draw = F.pmod(F.xxhash64(F.col(f"row.{id_col}"), F.col(f"row.{text_col}")), F.lit(1_000_000)) / 1_000_000
-    return model.probabilities(rows).where(draw < rate).select("row.*")
+    return scored.where(draw < _rate(F.col("p"), fit_pull(scored, targets))).select("row.*")
