@@ -142,13 +142,21 @@ def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def distinct_by_row(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes of each row, as (row lengths, hashes)."""
-    order = np.lexsort((hashes, rows))
+def counts_by_row(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes of each row, as (row lengths, hashes, how often each occurs in its row)."""
+    order = np.argsort(hashes)
+    # Numbers of 16 bits, enough for most blocks, sort in linear time.
+    order = order[np.argsort(rows[order].astype(np.min_scalar_type(n_rows)), kind="stable")]
     rows, hashes = rows[order], hashes[order]
     new = np.ones(len(rows), bool)
     new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
-    return np.bincount(rows[new], minlength=n_rows), hashes[new]
+    first = np.flatnonzero(new)
+    return np.bincount(rows[first], minlength=n_rows), hashes[first], np.diff(np.append(first, len(rows)))
+
+
+def distinct_by_row(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of each row, as (row lengths, hashes)."""
+    return counts_by_row(rows, hashes, n_rows)[:2]
 
 
 def hash_lists(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
