@@ -228,9 +228,9 @@ def mask(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def replace_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Texts with every span replaced by [KIND]."""
     done = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-        parts, free = [], 0
-        for span in sorted(found or [], key=lambda s: (s["start"], -s["end"])):
+    for value, found in zip(texts, spans):
+        text, parts, free = value.as_py(), [], 0
+        for span in sorted(found.as_py() or [], key=lambda s: (s["start"], -s["end"])):
             if span["start"] >= free:
                 parts += [text[free : span["start"]], f"[{span['kind'].upper()}]"]
             free = max(free, span["end"])
