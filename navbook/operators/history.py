@@ -39,14 +39,16 @@ def _next_month(c: Column) -> Column:
     return F.add_months(month_start(c), 1)
 
 
-def _events(df: DataFrame, day: Column, delta: Column) -> DataFrame:
-    return df.select(day.alias(DAY), delta.cast("decimal(38,4)").alias(DELTA))
+def _events(df: DataFrame, *changes: tuple[Column, Column]) -> DataFrame:
+    """The (day, delta) changes of every row, from one pass over ``df``."""
+    rows = [F.struct(day.alias(DAY), delta.cast("decimal(38,4)").alias(DELTA)) for day, delta in changes]
+    return df.select(F.inline(F.array(*rows)))
 
 
 def _month_window(df: DataFrame, start: Column, weight: Column | None = None) -> DataFrame:
     """+w on ``start`` and -w on the first day of the next month."""
     w = weight if weight is not None else F.lit(1)
-    return _events(df, start, w).unionByName(_events(df, _next_month(start), -w))
+    return _events(df, (start, w), (_next_month(start), -w))
 
 
 def _values_at(name: str, events: DataFrame, ends: DataFrame) -> DataFrame:
@@ -136,18 +138,17 @@ def _holding_intervals(t: Registry, snapped: DataFrame) -> DataFrame:
 
 
 def _interval_events(df: DataFrame) -> DataFrame:
-    return _events(df, F.col("lo"), F.lit(1)).unionByName(
-        _events(df.where(F.col("hi").isNotNull()), F.col("hi"), F.lit(-1))
-    )
+    return _events(df, (F.col("lo"), F.lit(1)), (F.col("hi"), F.lit(-1)))
 
 
 def _total_investor_events(intervals: DataFrame) -> DataFrame:
     """+1 when an investor gets a first active account, -1 when the last one stops."""
     per_investor = (
-        intervals.select(INVESTOR, F.col("lo").alias(DAY), F.lit(1).alias(DELTA))
-        .unionByName(
-            intervals.where(F.col("hi").isNotNull()).select(INVESTOR, F.col("hi").alias(DAY), F.lit(-1).alias(DELTA))
-        )
+        intervals.select(INVESTOR, F.inline(F.array(
+            F.struct(F.col("lo").alias(DAY), F.lit(1).alias(DELTA)),
+            F.struct(F.col("hi").alias(DAY), F.lit(-1).alias(DELTA)),
+        )))
+        .where(F.col(DAY).isNotNull())
         .groupBy(INVESTOR, DAY)
         .agg(F.sum(DELTA).alias(DELTA))
     )
@@ -160,7 +161,7 @@ def _total_investor_events(intervals: DataFrame) -> DataFrame:
         .when((F.col("_was") > 0) & (F.col("_active") <= 0), -1)
         .otherwise(0)
     )
-    return _events(counts, F.col(DAY), change)
+    return _events(counts, (F.col(DAY), change))
 
 
 def _new_client_events(t: Registry, by_day: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -232,7 +233,7 @@ def _full_exit_events(t: Registry, by_day: DataFrame, snapped: DataFrame) -> Dat
         .where(F.col("_z").isNotNull() & (F.col("_p").isNull() | (F.col("_p") > F.col("_z"))))
     )
     stop = F.coalesce(F.col("_p"), F.add_months(F.col("_m"), 1))
-    return _events(per_code, F.col("_z"), F.lit(1)).unionByName(_events(per_code, stop, F.lit(-1)))
+    return _events(per_code, (F.col("_z"), F.lit(1)), (stop, F.lit(-1)))
 
 
 def _empty_sip_events(t: Registry, by_day: DataFrame, snapped: DataFrame) -> DataFrame:
@@ -267,7 +268,7 @@ def _empty_sip_events(t: Registry, by_day: DataFrame, snapped: DataFrame) -> Dat
     lo = F.greatest(F.col("_from"), F.col("_a"))
     hi = F.least(F.coalesce(F.col("_to"), month_end), month_end)
     spans = empty.join(active, ACCOUNT).select(lo.alias("lo"), hi.alias("hi")).where(F.col("lo") < F.col("hi"))
-    return _events(spans, F.col("lo"), F.lit(1)).unionByName(_events(spans, F.col("hi"), F.lit(-1)))
+    return _interval_events(spans)
 
 
 def _money_events(by_day: DataFrame, last_day: dt.date) -> tuple[DataFrame, DataFrame]:
@@ -286,21 +287,18 @@ def kpi_history(
     first_day: dt.date,
     last_day: dt.date,
     ends: DataFrame | None = None,
-    inputs: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """One KPI row per business date in [first_day, last_day], as the daily job reports it.
 
     ``ends`` (a ``period_end`` column) restricts the rows to chosen dates of
-    the range, e.g. the dates a resumed backfill still lacks. ``inputs`` may
-    supply ``shared_inputs`` already written out, so that the eight series
-    read them instead of each aggregating the fact tables again.
+    the range, e.g. the dates a resumed backfill still lacks.
     """
     if ends is None:
         ends = t.business_calendar.select(F.col("business_date").alias("period_end")).distinct()
     ends = F.broadcast(
         ends.where(F.col("period_end").between(date_lit(first_day), date_lit(last_day)))
     )
-    by_day, snapped = inputs if inputs is not None else shared_inputs(t, last_day)
+    by_day, snapped = shared_inputs(t, last_day)
     intervals = _holding_intervals(t, snapped)
     new_clients, null_guard = _new_client_events(t, by_day)
     sell, surr = _money_events(by_day, last_day)

@@ -66,9 +66,9 @@ def sip_surrender_report(t: Registry, start: dt.date, end: dt.date) -> DataFrame
     staff = _staff(t).select("user_name", code("employee_code").alias("_rm_code"))
     stock = t.unit_stock.select(APP, "remaining_units")
     return (
-        attach_by_day(apps, accounts)
+        # One investor may own most applications: owners join accounts, not applications.
+        attach_by_day(apps, accounts.join(investors, INVESTOR))
         .join(_funds(t), "portfolio_id")
-        .join(investors, INVESTOR)
         .join(stock, APP)
         .join(staff, "_rm_code")
         .select(

@@ -149,8 +149,11 @@ def backfill_kpi_history(
         return []
     ends = spark.createDataFrame([(d,) for d in todo], "period_end date")
     rows = history.kpi_history(t, todo[0], todo[-1], ends=ends)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.repartition("period_end").write.mode("overwrite").partitionBy("period_end").parquet(target)
+    (
+        rows.repartition("period_end").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("period_end").parquet(target)
+    )
     return todo
 
 
@@ -227,7 +230,6 @@ def daily_holdings_merge(
         .groupBy("merge_date", ACCOUNT)
         .agg(F.sum("units").cast("decimal(28,4)").alias("units"))
     )
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     step = dates_per_job or len(pending)
     for i in range(0, len(pending), step):
         chunk = pending[i:i + step]
@@ -236,6 +238,7 @@ def daily_holdings_merge(
             .where(F.col("merge_date").isin(*chunk))
             .repartition("merge_date")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("merge_date")
             .parquet(target)
         )
