@@ -1,7 +1,7 @@
 """Operators on documents, against plain versions of what they promise."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -173,6 +173,24 @@ def test_search_returns_the_best_by_bm25(spark, odd):
     assert [r.score for r in found] == pytest.approx([s for _, s in best])
 
 
+def test_search_uses_every_word_of_a_long_query(spark):
+    # Made-up texts; the copies of text 7 must come out in the order of their ids.
+    texts = [prose(i, 30) + f" rare{i % 9}" for i in range(120)]
+    texts += [texts[7]] * 3
+    docs = frame(spark, texts)
+    queries = docs.where("doc_id in (7, 50)").select(F.col("doc_id").alias("query_id"), F.concat("text", F.lit(" unheard of")).alias("text"))
+    counts = [Counter(t.split()) for t in texts]
+    df = Counter(w for c in counts for w in c)
+    idf = {w: np.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in df.items()}
+    for query in (7, 50):
+        assert len(counts[query]) > 16
+        scores = {i: sum(idf[w] * c[w] * 2.2 / (c[w] + 1.2) for w in counts[query] if w in c) for i, c in enumerate(counts)}
+        best = sorted(scores.items(), key=lambda x: (-round(x[1], 9), x[0]))[:10]
+        found = search.search(docs, queries).where(F.col("query_id") == query).orderBy("place").collect()
+        assert [r.doc_id for r in found] == [i for i, _ in best]
+        assert [r.score for r in found] == pytest.approx([s for _, s in best])
+
+
 def test_rates_meet_targets(spark, odd, labels):
     texts = [prose(i, 50) + (" vile filth" if i % 2 else "") for i in range(80)]
     docs = frame(spark, texts, 100).unionByName(odd.where("length(text) < 1000 or text is null"))
