@@ -111,6 +111,19 @@ def test_large_group_of_near_copies_stays_together(spark):
     assert {r.class_id for r in found} == {0}
 
 
+@pytest.mark.parametrize("group", [similar_documents.GROUP, 30])
+def test_large_group_has_all_its_links(spark, monkeypatch, group):
+    monkeypatch.setattr(similar_documents, "GROUP", group)
+    base = prose(5, 200).split()
+    texts = [" ".join([*base[:i], f"edit{i}", *base[i + 1 :]]) for i in range(90)]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    found = {r.doc_id: r.n_links for r in similar_documents.similar_documents(frame(spark, texts)).collect()}
+    assert all(found[i] <= n for i, n in enumerate(links))
+    # The search for pairs is random: it may miss a few, though hardly any as alike as these.
+    assert sum(found.values()) >= 0.995 * sum(links)
+
+
 def test_repeated_passages(spark, odd):
     passage = prose(9, 20)
     texts = [f"{prose(10 + i, 15)} {passage} {prose(30 + i, 15)}" for i in range(6)]
