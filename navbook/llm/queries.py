@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navbook.llm import (
-    chat, licences, packing, personal_data, quality_rules, repeated_passages, search,
-    similar_documents, source_mixing,
+    chat, collocations, conversation_repair, licences, packing, personal_data, quality_rules, repeated_passages,
+    search, similar_documents, source_mixing, token_files,
 )
+from navbook.session import scratch_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +86,34 @@ def related_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     queries = docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
     return search.search(docs, queries)
+
+
+def repaired_conversations(turns: DataFrame, listed: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns, for every conv_id of ``listed``.
+
+    A listed conversation that has no turns left is an empty one without faults.
+    """
+    script = F.array_join(F.transform("repaired", lambda t: F.concat(t.role, F.lit(":"), t.text)), "\n")
+    done = conversation_repair.repair(turns).select("*", F.sha2(script, 256).alias("repaired_sha256")).drop("repaired")
+    names = listed.select(F.col("conv_id").alias("_listed")).distinct()
+    found = names.join(done, F.col("_listed").eqNullSafe(F.col("conv_id")), "left")
+    empty = {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit(""), 256)}
+    return found.select(
+        F.col("_listed").alias("conv_id"),
+        *(F.coalesce(c, empty.get(c, F.lit(0))).alias(c) for c in done.columns if c != "conv_id"),
+    )
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def documents_in_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and list what the files hold: place, length and checksum."""
+    path = scratch_folder(spark, "token-files")
+    token_files.write_token_files(table(spark, folder, "documents"), path)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
