@@ -1,15 +1,15 @@
 """The eight daily registry KPIs and the reporting period they cover.
 
 Every KPI is a one-row DataFrame for an inclusive period [start, end]. The
-daily report cross-joins the one-row results, which Spark runs as a
-broadcast nested-loop join of single rows.
+daily report computes all eight together, in one chain of aggregations.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navbook.functions.codes import is_approved, sell_amount, signed_units, surrender_amount
@@ -20,7 +20,6 @@ from navbook.operators.ledger import (
     APP,
     INVESTOR,
     STOCK,
-    account_ledger,
     active_holdings,
     first_transaction,
     full_surrender_accounts,
@@ -203,8 +202,8 @@ def total_surrender_amount(t: Registry, start: dt.date, end: dt.date) -> DataFra
     return sale_amounts(t, start, end).select("total_surrender_amount")
 
 
-def _account_facts(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
-    """Per account, every measure the eight KPIs need, from one pass per fact table.
+def _account_facts(t: Registry, s: Column, e: Column, view: list[str]) -> DataFrame:
+    """Per view and account, every measure the eight KPIs need, from one pass per fact table.
 
     Applications give the ledger measures and the period's money, snapshots
     (with their application's account and date) give the latest snapshot,
@@ -213,10 +212,9 @@ def _account_facts(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
     first movement date. Application rows without an account, or whose
     account is unknown, are kept for the money sums only.
     """
-    s, e = date_lit(start), date_lit(end)
     apps = t.unit_applications
     in_period = F.col("business_date").between(s, e)
-    ledger = apps.groupBy(ACCOUNT).agg(
+    ledger = apps.groupBy(*view, ACCOUNT).agg(
         F.sum(signed_units(with_div=False)).alias("_net"),
         F.sum(F.when(F.col("business_date") <= e, signed_units())).alias("_held"),
         F.max(is_approved()).alias("_approved_app"),
@@ -225,44 +223,58 @@ def _account_facts(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
         F.lit(True).alias("_has_app"),
     )
     owners = apps.where(F.col(ACCOUNT).isNotNull()).select(
-        APP, ACCOUNT, F.col("business_date").alias("_app_date")
+        *view, APP, ACCOUNT, F.col("business_date").alias("_app_date")
     )
     snap_date = F.col("business_date")
     snapshots = (
-        t.unit_stock.join(owners, APP)
-        .groupBy(ACCOUNT)
+        t.unit_stock.join(owners, [*view, APP])
+        .groupBy(*view, ACCOUNT)
         .agg(
             F.max(F.when(snap_date <= e, F.struct(STOCK, "remaining_units"))).alias("_latest"),
             F.max(snap_date.between(s, e)).alias("_touched"),
             F.max(F.col("_app_date").between(s, e)).alias("_snapped_app"),
         )
     )
-    first = first_transaction(t.transactions).select(ACCOUNT, F.col("business_date").alias("_first_txn"))
+    first = (
+        t.transactions.where(F.col(ACCOUNT).isNotNull())
+        .groupBy(*view, ACCOUNT).agg(F.min("business_date").alias("_first_txn"))
+    )
     accounts = t.accounts.select(
-        ACCOUNT, INVESTOR, (F.col("investment_type_id") == 1).alias("_sip"),
+        *view, ACCOUNT, INVESTOR, (F.col("investment_type_id") == 1).alias("_sip"),
         F.col("business_date").alias("_opened"),
     )
     return (
-        accounts.join(snapshots, ACCOUNT, "left")
-        .join(first, ACCOUNT, "left")
-        .join(ledger, ACCOUNT, "full")
+        accounts.join(snapshots, [*view, ACCOUNT], "left")
+        .join(first, [*view, ACCOUNT], "left")
+        .join(ledger, [*view, ACCOUNT], "full")
     )
 
 
 def period_kpis(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
-    """One row: the period and its eight KPIs, NULL as 0.
+    """One row: the period and its eight KPIs, NULL as 0."""
+    s, e = date_lit(start), date_lit(end)
+    row = view_kpis(t, s, e)
+    return row.select(s.alias("period_start"), e.alias("period_end"), *KPI_COLUMNS)
+
+
+def view_kpis(t: Registry, s: Column, e: Column, view: Sequence[str] = ()) -> DataFrame:
+    """The eight KPIs of the period from ``s`` to ``e``, NULL as 0: one row, or one per view.
+
+    With ``view``, every table but the calendar has these columns, and the KPIs
+    of each combination of their values come from the rows that carry it. The period
+    may then depend on them.
 
     The KPIs are one chain of aggregations over per-account facts: per
     investor (accounts of the investor), then per client code, then one
     row, so each fact table is read once and no branch is recomputed.
     """
-    s, e = date_lit(start), date_lit(end)
-    facts = _account_facts(t, start, end)
+    view = list(view)
+    facts = _account_facts(t, s, e, view)
     active = F.coalesce(F.col("_latest.remaining_units"), F.lit(0)) > 0
     status_zero = F.col("_net") == 0
     status_positive = F.col("_net") > 0
     has_app = F.coalesce(F.col("_has_app"), F.lit(False))
-    per_investor = facts.groupBy(INVESTOR).agg(
+    per_investor = facts.groupBy(*view, INVESTOR).agg(
         F.count_if(active).alias("_active"),
         F.count_if(active & F.col("_sip")).alias("_active_sip"),
         F.max(F.col("_opened") < s).alias("_before"),
@@ -275,6 +287,7 @@ def period_kpis(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
         F.sum("_surr").alias("_surr"),
     )
     investors = t.investors.select(
+        *view,
         INVESTOR,
         "portfolio_code",
         F.lit(True).alias("_exists"),
@@ -285,8 +298,8 @@ def period_kpis(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
     approved = F.coalesce(F.col("_ok"), F.lit(False))
     registered = approved & F.coalesce(F.col("_registered"), F.lit(False))
     per_code = (
-        per_investor.join(investors, INVESTOR, "left")
-        .groupBy("portfolio_code")
+        per_investor.join(investors, [*view, INVESTOR], "left")
+        .groupBy(*view, "portfolio_code")
         .agg(
             F.count_if(registered & (F.col("_active") > 0)).alias("_k1"),
             F.sum(F.when(registered, F.col("_active_sip"))).alias("_k2"),
@@ -302,7 +315,7 @@ def period_kpis(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
         )
     )
     coded = F.col("portfolio_code").isNotNull()
-    row = per_code.agg(
+    row = per_code.groupBy(*view).agg(
         F.sum("_k1").alias("total_investor"),
         F.sum("_k2").alias("total_sip_investor"),
         F.when(F.max("_null_before"), F.lit(0))
@@ -315,31 +328,7 @@ def period_kpis(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
     )
     zero_money = F.lit(0).cast("decimal(28,2)")
     return row.select(
-        s.alias("period_start"),
-        e.alias("period_end"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_KPIS],
-        *[F.coalesce(F.col(c), zero_money).cast("decimal(28,2)").alias(c) for c in AMOUNT_KPIS],
-    )
-
-
-def period_kpis_by_parts(t: Registry, start: dt.date, end: dt.date) -> DataFrame:
-    """The same row as ``period_kpis``, cross-joining the eight single-KPI queries."""
-    shared = account_ledger(t.unit_applications, end)
-    parts = [
-        holding_counts(t, end),
-        new_added_investor(t, start, end, shared),
-        new_added_sip_investor(t, start, end, shared),
-        no_of_full_surrender_investor(t, start, end, shared),
-        no_of_full_surrender_sip_investor(t, start, end, shared),
-        sale_amounts(t, start, end),
-    ]
-    row = parts[0]
-    for p in parts[1:]:
-        row = row.crossJoin(p)  # single aggregate rows
-    zero_money = F.lit(0).cast("decimal(28,2)")
-    return row.select(
-        date_lit(start).alias("period_start"),
-        date_lit(end).alias("period_end"),
+        *view,
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_KPIS],
         *[F.coalesce(F.col(c), zero_money).cast("decimal(28,2)").alias(c) for c in AMOUNT_KPIS],
     )

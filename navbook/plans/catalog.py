@@ -8,15 +8,18 @@ notebook calls; the operators themselves take any parameters.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from navbook.operators import analytics, kpis, ledger, quality, reports
+from navbook.operators import analytics, gains, kpis, ledger, quality, reconciliation, reports, restatement
 from navbook.plans import defaults as d
 from navbook.plans import jobs
-from navbook.session import scratch_folder
+from navbook.session import checkpoint_root, scratch_folder
 from navbook.sources import sql_runner
 from navbook.sources.files import table_path
+from navbook.streaming import exit_alerts
 from navbook.streaming import jobs as streams
 from navbook.streaming.feeds import read_feed
 from navbook.sources.files import Registry
@@ -118,7 +121,11 @@ def month_to_date_period(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_kpi_report(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.daily_kpi_report(_t(spark, root), d.RUN_DAY)
+    """Run the daily job: write the KPI row and its summary sheet; the row."""
+    t, target = _t(spark, root), reports_folder(spark)
+    if not jobs.run_daily_kpi_job(t, d.RUN_DAY, target):
+        return kpis.daily_kpi_report(t, d.RUN_DAY)
+    return spark.read.parquet(f"{target}/daily_kpi_report")
 
 
 def kpi_summary_sheet(spark: SparkSession, root: str) -> DataFrame:
@@ -127,26 +134,46 @@ def kpi_summary_sheet(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reports --------------------------------------------------------------------
+#
+# Each writes its rows and its labelled sheet under the reports folder, in place
+# of the last run's, and returns the rows.
+
+
+def reports_folder(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/reports"
 
 
 def sip_surrender_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sip_surrender_report(_t(spark, root), d.PERIOD_START, d.PERIOD_END)
+    rows = reports.sip_surrender_report(_t(spark, root), d.PERIOD_START, d.PERIOD_END)
+    return jobs.publish_report(rows, reports_folder(spark), "sip_surrender")
 
 
 def investor_demographics_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.investor_demographics_report(_t(spark, root), d.AS_OF, d.RUN_DAY)
+    rows = reports.investor_demographics_report(_t(spark, root), d.AS_OF, d.RUN_DAY)
+    return jobs.publish_report(rows, reports_folder(spark), "investor_demographics")
 
 
 def rm_sip_ranking_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rm_sip_ranking_report(_t(spark, root), d.PERIOD_START, d.PERIOD_END)
+    rows = reports.rm_sip_ranking_report(_t(spark, root), d.PERIOD_START, d.PERIOD_END)
+    return jobs.publish_report(rows, reports_folder(spark), "rm_sip_ranking")
 
 
 def full_surrender_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.full_surrender_report(_t(spark, root), d.EXIT_WEEK_START, d.EXIT_WEEK_END)
+    rows = reports.full_surrender_report(_t(spark, root), d.EXIT_WEEK_START, d.EXIT_WEEK_END)
+    return jobs.publish_report(rows, reports_folder(spark), "full_surrender")
 
 
 def investor_contacts_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.investor_contacts_report(_t(spark, root), d.CONTACTS_START, d.CONTACTS_END)
+    rows = reports.investor_contacts_report(_t(spark, root), d.CONTACTS_START, d.CONTACTS_END)
+    return jobs.publish_report(rows, reports_folder(spark), "investor_contacts")
+
+
+def capital_gains_statement(spark: SparkSession, root: str) -> DataFrame:
+    return gains.capital_gains_statement(_t(spark, root).unit_applications, d.PERIOD_START, d.PERIOD_END)
+
+
+def kpi_restatement_report(spark: SparkSession, root: str) -> DataFrame:
+    return restatement.kpi_restatement_report(_t(spark, root), d.BACKFILL_FIRST, d.BACKFILL_LAST)
 
 
 # Data quality -----------------------------------------------------------------
@@ -188,6 +215,15 @@ def closing_redemption_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.closing_redemption_check(_t(spark, root).unit_applications)
 
 
+def money_movement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reconciliation.money_movement_reconciliation(t.unit_applications, t.transactions)
+
+
+def unit_allotment_audit(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliation.unit_allotment_audit(_t(spark, root))
+
+
 # Analytics ----------------------------------------------------------------------
 
 
@@ -274,6 +310,11 @@ def registry_load(spark: SparkSession, root: str) -> DataFrame:
     return jobs.registry_load(spark, root, scratch_folder(spark, "registry"))
 
 
+def registry_masked_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Write a masked copy with a secret of its own, so that no two copies can be linked."""
+    return jobs.masked_copy(_t(spark, root), f"{checkpoint_root(spark)}/masked-registry", secrets.token_hex(32))
+
+
 def daily_holdings_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge every business date up to the standard date into a fresh table; the holdings."""
     target = scratch_folder(spark, "holdings")
@@ -362,8 +403,8 @@ def stream_transaction_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_full_exit_alerts(spark: SparkSession, root: str) -> DataFrame:
     target, ckpt = scratch_folder(spark, "exit-alerts"), scratch_folder(spark, "exit-alerts-ckpt")
-    _run(streams.full_exit_alerts_stream(_feed(spark, root, "unit_applications"), target, ckpt))
-    return spark.read.parquet(target)
+    _run(exit_alerts.full_exit_alerts_stream(_feed(spark, root, "unit_applications"), target, ckpt))
+    return exit_alerts.standing_alerts(spark, target)
 
 
 def stream_application_quarantine(spark: SparkSession, root: str) -> DataFrame:

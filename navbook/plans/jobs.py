@@ -9,7 +9,6 @@ does nothing.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +21,7 @@ from navbook.operators.ledger import ACCOUNT
 from navbook.plans.sinks import export_report
 from navbook.sources.conform import conform_table, quarantined, usable
 from navbook.sources.files import Registry, path_exists, table_path
+from navbook.sources.masking import mask_table
 from navbook.sources.schemas import SCHEMAS
 
 
@@ -257,6 +257,31 @@ def read_holdings(spark: SparkSession, target: str) -> DataFrame:
 
 # Report sheets ---------------------------------------------------------------------
 
+# Each report's sheet: the columns it shows (all by default) and their labels
+# (the names in capitals by default).
+SHEETS = {
+    "sip_surrender": (None, reports.SIP_SURRENDER_LABELS),
+    "investor_demographics": (None, None),
+    "rm_sip_ranking": (("serial_no", "name", "conversion", "amount_text"), reports.RM_RANKING_LABELS),
+    "full_surrender": (None, None),
+    "investor_contacts": (None, reports.CONTACT_LABELS),
+}
+
+
+def publish_report(df: DataFrame, target_root: str, name: str, fmt: str = "csv") -> DataFrame:
+    """Write a report's rows and the labelled sheet people read; return the rows as written.
+
+    Both replace the last run's. The report is computed once: its rows go to
+    ``<target>/rows/<name>``, and the sheet in ``<target>/<name>`` is made from them.
+    """
+    root = target_root.rstrip("/")
+    df.write.mode("overwrite").parquet(f"{root}/rows/{name}")
+    rows = df.sparkSession.read.schema(df.schema).parquet(f"{root}/rows/{name}")
+    columns, labels = SHEETS[name]
+    sheet = rows.select(*columns) if columns else rows
+    export_report(sheet, f"{root}/{name}", fmt=fmt, labels=labels or tuple(c.upper() for c in sheet.columns))
+    return rows
+
 
 def export_report_sheets(
     t: Registry,
@@ -269,19 +294,27 @@ def export_report_sheets(
     fmt: str = "csv",
 ) -> None:
     """Write the five labelled report sheets, each replacing its last run."""
-    root = target_root.rstrip("/")
-    sheets = {
-        "sip_surrender": (reports.sip_surrender_report(t, *period), reports.SIP_SURRENDER_LABELS),
-        "investor_demographics": (
-            reports.investor_demographics_report(t, as_of, today), None
-        ),
-        "rm_sip_ranking": (
-            reports.rm_sip_ranking_report(t, *period).select("serial_no", "name", "conversion", "amount_text"),
-            reports.RM_RANKING_LABELS,
-        ),
-        "full_surrender": (reports.full_surrender_report(t, *exit_week), None),
-        "investor_contacts": (reports.investor_contacts_report(t, *contacts_period), reports.CONTACT_LABELS),
+    found = {
+        "sip_surrender": reports.sip_surrender_report(t, *period),
+        "investor_demographics": reports.investor_demographics_report(t, as_of, today),
+        "rm_sip_ranking": reports.rm_sip_ranking_report(t, *period),
+        "full_surrender": reports.full_surrender_report(t, *exit_week),
+        "investor_contacts": reports.investor_contacts_report(t, *contacts_period),
     }
-    for name, (df, labels) in sheets.items():
-        labels = labels or tuple(c.upper() for c in df.columns)
-        export_report(df, os.path.join(root, name), fmt=fmt, labels=labels)
+    for name, df in found.items():
+        publish_report(df, target_root, name, fmt)
+
+
+# Masked copy -----------------------------------------------------------------------
+
+
+def masked_copy(t: Registry, target_root: str, secret: str) -> DataFrame:
+    """Write all tables with the investors' personal data replaced by pseudonyms; return the investors.
+
+    The copy replaces the last one. The same ``secret`` gives the same pseudonyms.
+    """
+    for name, df in t.as_dict().items():
+        mask_table(df, secret).write.mode("overwrite").parquet(table_path(target_root, name))
+    spark = t.investors.sparkSession
+    spark.catalog.refreshByPath(target_root)
+    return spark.read.parquet(table_path(target_root, "investors"))

@@ -14,20 +14,13 @@ RocksDB state store provider keeps it off the JVM heap.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from navbook.functions.codes import (
     VALID_FLAGS,
     code,
-    is_surr,
     sell_amount,
     signed_units,
     surrender_amount,
@@ -37,10 +30,6 @@ from navbook.operators.ledger import ACCOUNT, APP, STOCK
 from navbook.sources.schemas import UNIT_APPLICATIONS
 from navbook.streaming.feeds import latest_rows, write_batch
 
-# Workers need not have this package installed: the Python functions run
-# inside Spark tasks here are shipped by value with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ZERO_MONEY = "CAST(0 AS DECIMAL(28,2))"
 
 
@@ -51,7 +40,7 @@ def _upsert(target: str, shape):
     return handle
 
 
-def _start(df: DataFrame, mode: str, checkpoint: str, handler=None, trigger_once: bool = True):
+def start_batches(df: DataFrame, mode: str, checkpoint: str, handler=None, trigger_once: bool = True):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
@@ -74,7 +63,7 @@ def net_units_stream(
             F.when(F.col("net_units") == 0, "zero").when(F.col("net_units") > 0, "positive").otherwise("negative"),
         )
 
-    return _start(agg, "update", checkpoint, _upsert(target, shape), available_now)
+    return start_batches(agg, "update", checkpoint, _upsert(target, shape), available_now)
 
 
 def monthly_flows_stream(
@@ -94,7 +83,7 @@ def monthly_flows_stream(
             F.coalesce("surrender_amount", F.expr(ZERO_MONEY)).cast("decimal(28,2)").alias("surrender_amount"),
         )
 
-    return _start(agg, "update", checkpoint, _upsert(target, shape), available_now)
+    return start_batches(agg, "update", checkpoint, _upsert(target, shape), available_now)
 
 
 def fund_daily_flows_stream(
@@ -121,7 +110,7 @@ def fund_daily_flows_stream(
             F.coalesce("surrender_amount", F.expr(ZERO_MONEY)).cast("decimal(28,2)").alias("surrender_amount"),
         )
 
-    return _start(agg, "update", checkpoint, _upsert(target, shape), available_now)
+    return start_batches(agg, "update", checkpoint, _upsert(target, shape), available_now)
 
 
 def first_last_transactions_stream(
@@ -152,7 +141,7 @@ def first_last_transactions_stream(
             F.col("_last.transaction_amount").alias("last_amount"),
         )
 
-    return _start(agg, "update", checkpoint, _upsert(target, shape), available_now)
+    return start_batches(agg, "update", checkpoint, _upsert(target, shape), available_now)
 
 
 def latest_snapshot_stream(
@@ -175,7 +164,7 @@ def latest_snapshot_stream(
     def shape(b: DataFrame) -> DataFrame:
         return b.select(ACCOUNT, "_s.*")
 
-    return _start(agg, "update", checkpoint, _upsert(target, shape), available_now)
+    return start_batches(agg, "update", checkpoint, _upsert(target, shape), available_now)
 
 
 def transaction_dedup_stream(
@@ -219,69 +208,7 @@ def application_quarantine_stream(
         write_batch(valid, valid_target, batch_id)
         write_batch(batch.where(F.col("reason").isNotNull()), quarantine_target, batch_id)
 
-    return _start(tagged, "append", checkpoint, handle, available_now)
-
-
-# Units are carried to Python as whole ten-thousandths so sums stay exact.
-UNIT_SCALE = 10_000
-
-
-def _exit_alerts(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    total, alerted = (int(state.get[0]), bool(state.get[1])) if state.exists else (0, False)
-    found = None
-    # This micro-batch's rows of the account, in posting (id) order.
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(APP)
-    if len(pdf):
-        running = total + pdf["_units"].cumsum()
-        if not alerted:
-            hits = pdf[(running == 0).to_numpy() & pdf["_is_surr"].astype(bool).to_numpy()]
-            if len(hits):
-                found = hits.iloc[0]
-                alerted = True
-        total = int(running.iloc[-1])
-    state.update((total, alerted))
-    if found is not None:
-        yield pd.DataFrame(
-            {ACCOUNT: [key[0]], APP: [found[APP]], "business_date": [found["business_date"]]}
-        )
-
-
-def full_exit_alerts_stream(
-    apps: DataFrame, target: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """One alert per account, at the first redemption after which its net units are exactly 0.
-
-    Applications are taken in id order, the order in which the registry
-    posts them; the state per account is its running total and whether it
-    has been alerted, so it stays small however busy the account is.
-    """
-    units = (F.coalesce(F.col("no_of_units"), F.lit(0)) * UNIT_SCALE).cast("long")
-    flag = code("sell_surr_flag")
-    rows = apps.where(F.col(ACCOUNT).isNotNull()).select(
-        ACCOUNT,
-        APP,
-        "business_date",
-        F.when(flag == "sell", units).when(flag == "surr", -units).otherwise(F.lit(0).cast("long")).alias("_units"),
-        F.coalesce(is_surr(), F.lit(False)).alias("_is_surr"),
-    )
-    alerts = rows.groupBy(ACCOUNT).applyInPandasWithState(
-        _exit_alerts,
-        outputStructType="investor_account_id long, investor_unit_app_id long, business_date date",
-        stateStructType="total long, alerted boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = (
-        alerts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", target)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_batches(tagged, "append", checkpoint, handle, available_now)
 
 
 def read_upserts(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:

@@ -164,7 +164,8 @@ def test_single_chain_kpis_equal_the_per_kpi_queries(spark, odd_dir):
     t = Registry.load(spark, odd_dir)
     for end in (dt.date(2019, 2, 12), dt.date(2023, 3, 15), dt.date(2024, 12, 31)):
         start = end.replace(day=1)
-        assert tuple(kpis.period_kpis(t, start, end).first()) == tuple(kpis.period_kpis_by_parts(t, start, end).first())
+        alone = [getattr(kpis, name)(t, start, end).first()[0] or 0 for name in kpis.KPI_COLUMNS]
+        assert list(kpis.period_kpis(t, start, end).first()) == [start, end, *alone]
 
 
 def test_results_do_not_depend_on_input_partitioning(spark, odd_dir):

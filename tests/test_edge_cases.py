@@ -299,3 +299,11 @@ def test_half_up_rounding_of_money(spark, small_dir):
     plain = kpis.daily_kpi_report(t, d("2025-01-01")).first()
     rounded = kpis.daily_kpi_report(t, d("2025-01-01"), round_amounts=True).first()
     assert rounded["total_sell_amount"] == (plain["total_sell_amount"] + D("0.5")).to_integral_value(rounding="ROUND_FLOOR")
+
+
+def test_latest_price_rows_keep_ties_and_repeats(spark):
+    new, old = d("2024-05-02"), d("2024-05-01")
+    nav = [(1, new, D(9), None), (1, new, D(9), None), (1, new, D(8), D(7)), (1, old, D(20), D(20)), (2, old, None, None)]
+    t = make_registry(spark, nav=nav)
+    found = [tuple(r) for r in ledger.latest_nav(t.nav).collect()]
+    assert sorted(found, key=str) == sorted([nav[0], nav[1], nav[2], nav[4]], key=str)

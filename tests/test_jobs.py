@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from navbook.operators import history, ledger
-from navbook.plans import jobs
+from navbook.plans import catalog, jobs
 from navbook.sources.files import Registry
 from navbook.sources.schemas import SCHEMAS
 from tests.rows import normalise
@@ -109,6 +109,31 @@ def test_report_sheets_carry_their_labels(spark, small_dir, tmp_path):
     assert spark.read.option("header", True).csv(f"{out}/investor_demographics").columns[0] == "INVESTOR_NAME"
 
 
+SHEET_OF = {
+    "sip_surrender_report": "sip_surrender", "investor_demographics_report": "investor_demographics",
+    "rm_sip_ranking_report": "rm_sip_ranking", "full_surrender_report": "full_surrender",
+    "investor_contacts_report": "investor_contacts",
+}
+
+
+@pytest.mark.parametrize("name", [*SHEET_OF, "daily_kpi_report"])
+def test_report_entries_write_their_sheet_and_replace_the_last(spark, small_dir, odd_dir, name):
+    def read_sheet():
+        spark.catalog.refreshByPath(folder)
+        return spark.read.options(header=True, multiLine=True, escape='"').csv(folder)
+
+    folder = f"{catalog.reports_folder(spark)}/{SHEET_OF.get(name, 'kpi_summary_sheet')}"
+    sizes = []
+    for root in (small_dir, odd_dir):
+        rows = getattr(catalog, name)(spark, root).collect()
+        sheet = read_sheet()
+        assert sheet.count() == (3 if name == "daily_kpi_report" else len(rows))
+        sizes.append(sorted(map(str, sheet.collect())))
+    assert sizes[0] != sizes[1]
+    labels = jobs.SHEETS.get(SHEET_OF.get(name), (None, None))[1]
+    assert tuple(sheet.columns) == (labels or tuple(sheet.columns))
+
+
 def test_command_line_runs_the_daily_job_and_backfill(spark, small_dir, tmp_path, capsys):
     from navbook.plans import cli
 

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import os
+import re
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from navbook.operators import ledger
 from navbook.sources.files import Registry
+from navbook.sources.schemas import SCHEMAS
+from navbook.streaming import exit_alerts
 from navbook.streaming import jobs as streams
 from navbook.streaming.feeds import read_feed
+from tests.conftest import d
 from tests.rows import normalise
 
 PARTS = 5
@@ -82,8 +87,8 @@ def test_exit_alerts_are_emitted_once_across_restarts(spark, small_dir, tmp_path
     target = str(tmp_path / "out")
     _, got = _feed_in_two_runs(
         spark, t.unit_applications, "unit_applications", "investor_unit_app_id", tmp_path,
-        lambda feed, ckpt: streams.full_exit_alerts_stream(feed, target, ckpt),
-        lambda: spark.read.parquet(target),
+        lambda feed, ckpt: exit_alerts.full_exit_alerts_stream(feed, target, ckpt),
+        lambda: exit_alerts.standing_alerts(spark, target),
     )
     rows = got.collect()
     assert len(rows) == len({r["investor_account_id"] for r in rows}) > 0
@@ -103,6 +108,35 @@ def test_exit_alerts_are_emitted_once_across_restarts(spark, small_dir, tmp_path
     assert {r["investor_account_id"]: r["investor_unit_app_id"] for r in rows} == first
 
 
+def test_exit_alerts_are_the_same_in_any_order(spark, tmp_path):
+    day, kinds = d("2024-01-05"), {"b": "Sell ", "r": "surr", "v": "div"}
+    # Account 1 reaches 0 at 5 until its purchase 2 arrives, then at 7; account 2 never does once
+    # its purchase 1 is there; account 3 does at 12.
+    story = {1: "3b10 5r10 2b4 7r4 9b1 10r1", 2: "4b6 6r6 1b5", 3: "11b2 12r2 8v9"}
+    rows = {
+        (account, int(app[0])): (int(app[0]) + 100 * account, account, day, kinds[app[1]], Decimal(app[2]), None, None, None)
+        for account, apps in story.items() for app in (re.split("([a-z])", a) for a in apps.split())
+    }
+    late_last = [[(1, 3), (1, 5), (2, 4), (2, 6), (3, 12)], [(1, 7), (3, 8)], [(1, 2), (2, 1), (3, 11)], [(1, 9), (1, 10)]]
+    orders = [late_last, late_last[::-1], [[key] for key in sorted(rows, key=lambda k: -k[1])], [list(rows)]]
+    wanted = {(1, 107), (3, 312)}
+    for n, batches in enumerate(orders):
+        assert sorted(key for batch in batches for key in batch) == sorted(rows)
+        feed, target, seen = str(tmp_path / f"feed{n}"), str(tmp_path / f"out{n}"), []
+        for batch in batches:
+            part = spark.createDataFrame([rows[key] for key in batch], SCHEMAS["unit_applications"])
+            part.coalesce(1).write.mode("append").parquet(feed)
+            stream = read_feed(spark, feed, "unit_applications")
+            exit_alerts.full_exit_alerts_stream(stream, target, str(tmp_path / f"ckpt{n}")).awaitTermination()
+            seen.append({tuple(r)[:2] for r in exit_alerts.standing_alerts(spark, target).collect()})
+        assert seen[-1] == wanted
+        if batches is late_last:
+            assert seen[0] == {(1, 105), (2, 206)}
+            written = spark.read.parquet(f"{target}/alerts").collect()
+            # One alert replaced, one withdrawn, and none written twice.
+            assert sorted((r[0], r[1] or 0) for r in written) == [(1, 105), (1, 107), (2, 0), (2, 206), (3, 312)]
+
+
 def test_monthly_flows_stream_counts_late_rows_in_their_month(spark, odd_dir, tmp_path):
     t = Registry.load(spark, odd_dir)
     target = str(tmp_path / "out")
