@@ -47,8 +47,10 @@ def capital_gains_statement(apps: DataFrame, start: dt.date, end: dt.date) -> Da
     redeems, before = F.col("_redeems"), F.col("business_date") < date_lit(start)
     sellers = rows.where(redeems & ~before).select(ACCOUNT).distinct()
     none = F.lit(0).cast("decimal(18,4)")
+    # Dealt anew by day, as the join may leave a busy account's rows in one task.
+    theirs = rows.join(sellers, ACCOUNT, "left_semi").repartition(ACCOUNT, "business_date")
     line = running_totals(
-        rows.join(sellers, ACCOUNT, "left_semi").withColumns({
+        theirs.withColumns({
             "_lot": F.when(redeems, none).otherwise(F.col("no_of_units")),
             "_out": F.when(redeems, F.col("no_of_units")).otherwise(none),
         }),

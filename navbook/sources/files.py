@@ -23,11 +23,22 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(root, name, fmt))
 
 
+def _located(spark: SparkSession, path: str):
+    """(Hadoop file system, path on it) of a path that Spark can reach."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    system, hpath = _located(spark, path)
+    return bool(system.exists(hpath))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file, on any file system Spark can reach."""
+    system, hpath = _located(spark, path)
+    return bool(system.exists(hpath) and system.getFileStatus(hpath).isFile())
 
 
 @dataclass(frozen=True)

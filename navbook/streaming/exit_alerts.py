@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from navbook.functions.codes import is_surr, signed_units
 from navbook.operators.ledger import ACCOUNT, APP
-from navbook.operators.prefix import running_totals
+from navbook.operators.prefix import id_block, running_totals
 from navbook.sources.files import path_exists
 from navbook.streaming.feeds import BATCH, write_batch
 from navbook.streaming.jobs import start_batches
@@ -54,7 +54,9 @@ def full_exit_alerts_stream(
         write_batch(batch, rows_path, batch_id)
         so_far = spark.read.schema(ROWS).parquet(rows_path).where(F.col(BATCH) <= batch_id)
         touched = so_far.where(F.col(BATCH) == batch_id).select(ACCOUNT).distinct()
-        found = first_exits(so_far.join(touched, ACCOUNT, "left_semi"))
+        # Dealt anew by blocks of ids, as the join may leave a busy account's rows in one task.
+        theirs = so_far.join(touched, ACCOUNT, "left_semi").repartition(F.col(ACCOUNT), id_block(APP))
+        found = first_exits(theirs)
         if path_exists(spark, alerts_path):
             alerts = spark.read.schema(ALERTS).parquet(alerts_path).where(F.col(BATCH) < batch_id)
             known = _newest(alerts).select(ACCOUNT, F.col(APP).alias("_known"))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navbook.sources.files import is_file
 from navbook.sources.schemas import SCHEMAS
 
 BATCH = "batch_id"
@@ -23,11 +22,10 @@ def read_feed(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = "://" not in path
-    if local and os.path.isfile(path):
+    if is_file(spark, path):
         # The file source watches folders; a one-character glob class turns
         # a single file into a pattern that matches only itself.
-        reader = reader.option("basePath", os.path.dirname(path))
+        reader = reader.option("basePath", path.rsplit("/", 1)[0])
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 

@@ -137,6 +137,14 @@ def test_exit_alerts_are_the_same_in_any_order(spark, tmp_path):
             assert sorted((r[0], r[1] or 0) for r in written) == [(1, 105), (1, 107), (2, 0), (2, 206), (3, 312)]
 
 
+def test_a_single_file_is_a_feed_by_any_kind_of_path(spark, small_dir, tmp_path):
+    for n, path in enumerate((small_dir, f"file://{small_dir}")):
+        feed = read_feed(spark, f"{path}/transactions.parquet", "transactions")
+        target = str(tmp_path / f"out{n}")
+        streams.transaction_dedup_stream(feed, target, str(tmp_path / f"ckpt{n}")).awaitTermination()
+        assert spark.read.parquet(target).count() == Registry.load(spark, small_dir).transactions.distinct().count()
+
+
 def test_monthly_flows_stream_counts_late_rows_in_their_month(spark, odd_dir, tmp_path):
     t = Registry.load(spark, odd_dir)
     target = str(tmp_path / "out")
