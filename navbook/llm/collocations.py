@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navbook.llm.key_filter import key_filter, passes
 from navbook.llm.storage import written
 from navbook.llm.words import STEP, Block, mix, word_blocks
 
@@ -34,10 +35,6 @@ BYTES = np.arange(256, dtype=np.uint8)
 BYTES[65:91] += 32
 BYTES[[*b".,;:!?\n\v\f\r"]] = CUT
 
-# Which states are frequent, as one bit for each value of a name's last FILTER_BITS bits. The size is
-# fixed: in a corpus with very many frequent states it lets more rare phrases through to be counted.
-FILTER_BITS = 27
-
 
 def joined_names(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The name of a phrase from those of the phrases without its last and without its first word."""
@@ -115,8 +112,7 @@ def _count_phrases(size: int, frequent) -> Callable[[Iterator[pa.RecordBatch]],
                 within = within[:-1] & follows[k - 1 :]
             if len(names) < 2:
                 continue
-            slots = names & np.uint64((1 << FILTER_BITS) - 1)
-            known = (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+            known = passes(bits, names)
             at = np.flatnonzero(within[: len(names) - 1] & known[:-1] & known[1:])
             found.append((names[at], names[at + 1]))
             n += len(at)
@@ -136,18 +132,6 @@ def _phrase_rows(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["head", "tail", "uses"])
 
 
-def _filter_of(states: DataFrame):
-    """The frequent states' filter, sent to all tasks: at most 2**FILTER_BITS bits."""
-    slot = F.col("name").bitwiseAND((1 << FILTER_BITS) - 1).alias("slot")
-    marked = (
-        states.select(slot).select((F.col("slot") / 64).cast("int").alias("at"), (F.col("slot") % 64).cast("int").alias("bit"))
-        .groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
-    )
-    bits = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    bits[np.asarray(marked["at"])] = np.asarray(marked["bits"]).view(np.uint64)
-    return states.sparkSession.sparkContext.broadcast(bits)
-
-
 def _name() -> Callable[[str, str], Column]:
     def name(heads: pa.Array, tails: pa.Array) -> pa.Array:
         head, tail = (np.asarray(c).view(np.uint64) for c in (heads, tails))
@@ -197,7 +181,7 @@ def collocations(docs: DataFrame, min_uses: int = 30, top: int = 2000, absorbed_
     states = words.where(F.col("uses") >= min_uses).withColumns({"heads": weight, "tails": weight})
     levels = []
     for size in range(2, LONGEST + 1):
-        counted = texts.mapInArrow(_count_phrases(size, _filter_of(states)), "head long, tail long, uses long")
+        counted = texts.mapInArrow(_count_phrases(size, key_filter(states, "name")), "head long, tail long, uses long")
         counted = counted.groupBy("head", "tail").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_uses)
         states = written(_longer(states, counted), f"phrases-{size}")
         levels.append(states)

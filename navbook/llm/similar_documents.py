@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navbook.llm.components import components
+from navbook.llm.key_filter import key_filter, passes
 from navbook.llm.storage import written
 from navbook.llm.words import Block, distinct_by_row, mix, rolling, window_hashes, word_blocks
 
@@ -87,6 +88,19 @@ def shingle_sets(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(values.astype(np.uint32).view(np.int32)))
 
 
+def _shingles_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the wanted documents; only their shingles are shuffled, not all texts."""
+    bits = key_filter(wanted, "doc_id")
+
+    def may_be_wanted(ids: pa.Array) -> pa.Array:
+        return pa.array(passes(bits.value, np.asarray(ids.fill_null(0)).view(np.uint64)))
+
+    may_be_wanted.__annotations__ = {"ids": pa.Array, "return": pa.Array}
+    near = texts.where(F.arrow_udf(may_be_wanted, "boolean")(F.col("doc_id").cast("long")))
+    sets = near.select("doc_id", F.arrow_udf(shingle_sets, "array<int>")("text").alias("shingles"))
+    return sets.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) of sets to compare, a < b, and the members (doc_id, node, n) of large buckets.
 
@@ -182,8 +196,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = written(pairs.where(~F.coalesce(F.arrays_overlap("of_a", "of_b"), F.lit(False))).select("a", "b"), "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(nodes.select("doc_id")).distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = written(sets.select("doc_id", F.arrow_udf(shingle_sets, "array<int>")("text").alias("shingles")), "shingles")
+    sets = written(_shingles_of(texts, written(wanted, "wanted")), "shingles")
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     common = F.size(F.array_intersect("left", "right"))
     links = both.where(common >= THRESHOLD * (F.size("left") + F.size("right") - common)).select("a", "b")
