@@ -200,24 +200,24 @@ def _merge_dates(t: Registry, end: dt.date) -> DataFrame:
 
 
 def daily_holdings_merge(
-    t: Registry, end: dt.date, target: str, dates_per_job: int | None = None
+    t: Registry, end: dt.date, target: str, dates_per_job: int | None = None, files_per_date: int = 1
 ) -> list[dt.date]:
     """Merge each business date's applications into the per-account holdings table.
 
     The table keeps one committed folder of per-account unit changes for
-    every merged business date; the folders are the record of merged dates.
+    every merged business date; the folders are the record of merged dates, so
+    a date without applications has one too, with a row that names no account.
     Dates are merged in calendar order, ``dates_per_job`` at a time (all
     pending dates in one job by default). A merged date is never applied
     again, and a stopped run continues from the first unmerged date.
+    ``files_per_date`` spreads the accounts of a busy date over several tasks.
     Returns the dates merged by this call.
     """
     spark = t.unit_applications.sparkSession
     mapping = _merge_dates(t, end)
     merged = _committed_partitions(spark, target, "merge_date")
-    pending = sorted(
-        r["merge_date"] for r in mapping.select("merge_date").distinct().collect()
-        if r["merge_date"].isoformat() not in merged
-    )
+    days = t.business_calendar.where(F.col("business_date") <= date_lit(end)).select("business_date").distinct()
+    pending = sorted(r[0] for r in days.collect() if r[0].isoformat() not in merged)
     if not pending:
         return []
     per_day = (
@@ -233,10 +233,12 @@ def daily_holdings_merge(
     step = dates_per_job or len(pending)
     for i in range(0, len(pending), step):
         chunk = pending[i:i + step]
+        records = spark.createDataFrame([(day, None, 0) for day in chunk], f"merge_date date, {ACCOUNT} long, units int")
         (
             changes.where(F.col("merge_date").between(date_lit(chunk[0]), date_lit(chunk[-1])))
             .where(F.col("merge_date").isin(*chunk))
-            .repartition("merge_date")
+            .unionByName(records.withColumn("units", F.col("units").cast("decimal(28,4)")))
+            .repartition("merge_date", F.pmod(F.xxhash64(ACCOUNT), F.lit(files_per_date)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("merge_date")
@@ -250,6 +252,7 @@ def read_holdings(spark: SparkSession, target: str) -> DataFrame:
     spark.catalog.refreshByPath(target)
     return (
         spark.read.parquet(target)
+        .where(F.col(ACCOUNT).isNotNull())
         .groupBy(ACCOUNT)
         .agg(F.sum("units").cast("decimal(28,4)").alias("units"))
     )

@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructType
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, StructType
 
 from navbook.functions.codes import code
 from navbook.sources.schemas import CODE_COLUMNS, KEY_COLUMNS, SCHEMAS
@@ -39,6 +39,10 @@ def _typed(raw: DataFrame, schema: StructType) -> tuple[list[Column], list[Colum
             lost = typed.isNull()
             if isinstance(field.dataType, NumericType):
                 lost = lost | ~_survives(src, kind, typed)
+            elif isinstance(field.dataType, DateType):
+                # A date column has no room for a time of day.
+                whole_day = typed.cast("timestamp_ntz")
+                lost = lost | ~src.try_cast("timestamp_ntz").eqNullSafe(whole_day)
             misfits.append(F.when(src.isNotNull() & lost, F.lit(f"type:{field.name}")))
         columns.append(typed.alias(field.name))
     return columns, misfits

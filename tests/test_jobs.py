@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from navbook.operators import history, ledger
 from navbook.plans import catalog, jobs
 from navbook.sources.files import Registry
 from navbook.sources.schemas import SCHEMAS
+from tests.conftest import make_registry
 from tests.rows import normalise
 
 FIRST, LAST = dt.date(2024, 12, 1), dt.date(2024, 12, 31)
@@ -65,6 +67,28 @@ def test_holdings_merge_is_idempotent_and_resumes(spark, small_dir, tmp_path):
     assert normalise(got.collect()) == normalise(want.collect())
 
 
+def test_holdings_merge_stops_between_dates_and_keeps_merged_ones(spark, tmp_path):
+    days = [dt.date(2024, 3, n) for n in (3, 4, 5, 6)]
+
+    def registry(*apps):
+        rows = [(n, account, day, flag, Decimal(units), None, None, None) for n, (account, day, flag, units) in enumerate(apps)]
+        return make_registry(spark, business_calendar=[(day,) for day in days], unit_applications=rows)
+
+    def holdings():
+        return {tuple(r) for r in jobs.read_holdings(spark, target).collect()}
+
+    target = str(tmp_path / "holdings")
+    known = [(1, dt.date(2024, 3, 1), "sell", 5), (1, days[2], "surr", 2), (2, days[2], "div", 3), (2, dt.date(2024, 3, 9), "sell", 1)]
+    assert jobs.daily_holdings_merge(registry(*known), days[1], target, dates_per_job=1) == days[:2]
+    assert holdings() == {(1, 5)}
+    # An application for a merged date, even one that had none, comes too late.
+    late = registry(*known, (3, days[1], "sell", 7))
+    assert jobs.daily_holdings_merge(late, days[1], target) == []
+    assert jobs.daily_holdings_merge(late, days[3], target, dates_per_job=1, files_per_date=2) == days[2:]
+    assert holdings() == {(1, 3), (2, 3)}
+    assert _partitions(target, "merge_date") == [day.isoformat() for day in days]
+
+
 def test_registry_load_quarantines_unusable_rows(spark, small_dir, tmp_path):
     src = tmp_path / "raw"
     src.mkdir()

@@ -64,6 +64,17 @@ def test_quarantine_keeps_what_was_read(spark):
     assert found["type:no_of_units y"]["no_of_units"] == "x7"
 
 
+def test_a_date_with_a_time_of_day_is_quarantined(spark):
+    days = ["2024-01-05", "2024-1-5", "2024-01-05 00:00:00", "2024-01-05 13:00", "5 January", None]
+    for kind in ("string", "timestamp_ntz", "timestamp"):
+        given = spark.createDataFrame([(day,) for day in days], "business_date string")
+        typed = given.select(F.col("business_date").try_cast(kind))
+        conformed = conform_table(typed, "business_calendar")
+        reasons = [r._reason for r in conformed.collect()]
+        unread = "type:business_date" if kind == "string" else "key_null"
+        assert reasons == [None, None, None, "type:business_date", unread, "key_null"]
+
+
 def test_conform_refuses_a_table_without_a_declared_column(spark):
     with pytest.raises(ValueError, match="no_of_units"):
         conform_table(raw_applications(spark, (1.0, "1", "x")).drop("no_of_units"), "unit_applications")
