@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from navbook.plans.sinks import export_report
 from navbook.sources.conform import conform_table, quarantined, usable
 from navbook.sources.files import Registry
+from navbook.sources.jdbc import slice_predicates, slice_query
 from navbook.sources.schemas import SCHEMAS
 from navbook.sources.sql_runner import run_report_sql
+from tests.conftest import duck_for
 
 
 def test_sql_runner_binds_parameters(spark, small_dir):
@@ -75,6 +77,26 @@ def test_a_date_with_a_time_of_day_is_quarantined(spark):
         assert reasons == [None, None, None, "type:business_date", unread, "key_null"]
 
 
+@pytest.mark.parametrize("slices", [1, 2, 7, 500])
+def test_extract_slices_hold_every_row_once(odd_dir, slices):
+    con = duck_for(odd_dir)
+    # Made-up codes that need quoting, repeat often, or are missing.
+    con.execute("CREATE TABLE codes AS SELECT portfolio_code AS code FROM fund_returns")
+    con.execute("INSERT INTO codes VALUES ('O''Hara'), (''), (NULL), (NULL)")
+    con.execute("INSERT INTO codes SELECT 'P''1' FROM range(300)")
+    total = con.execute("SELECT count(*) FROM codes").fetchone()[0]
+    bounds = con.execute(f"SELECT * FROM {slice_query('codes', 'code', slices)} ORDER BY slice").fetchall()
+    clauses = slice_predicates("code", [first_key for _, first_key in bounds])
+    sizes = [con.execute(f"SELECT count(*) FROM codes WHERE {clause}").fetchone()[0] for clause in clauses]
+    assert sum(sizes) == total and len(sizes) <= slices
+    assert max(sizes) <= total / slices + 303
+    assert con.execute(f"SELECT count(*) FROM codes WHERE {' OR '.join(f'({c})' for c in clauses)}").fetchone()[0] == total
+
+
+def test_extract_of_an_empty_table_is_one_slice():
+    assert slice_predicates("code", []) == ["1 = 1"]
+
+
 def test_conform_refuses_a_table_without_a_declared_column(spark):
     with pytest.raises(ValueError, match="no_of_units"):
         conform_table(raw_applications(spark, (1.0, "1", "x")).drop("no_of_units"), "unit_applications")
