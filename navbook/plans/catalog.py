@@ -13,7 +13,9 @@ import secrets
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from navbook.operators import analytics, gains, kpis, ledger, quality, reconciliation, reports, restatement
+from navbook.operators import (
+    analytics, funds, gains, investor_groups, kpis, ledger, quality, reconciliation, reports, restatement,
+)
 from navbook.plans import defaults as d
 from navbook.plans import jobs
 from navbook.session import checkpoint_root, scratch_folder
@@ -168,6 +170,11 @@ def investor_contacts_report(spark: SparkSession, root: str) -> DataFrame:
     return jobs.publish_report(rows, reports_folder(spark), "investor_contacts")
 
 
+def client_fund_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Write each client's return per fund for the full surrender report; the rows."""
+    return jobs.publish_fund_returns(funds.client_fund_returns(_t(spark, root), d.AS_OF), reports_folder(spark))
+
+
 def capital_gains_statement(spark: SparkSession, root: str) -> DataFrame:
     return gains.capital_gains_statement(_t(spark, root).unit_applications, d.PERIOD_START, d.PERIOD_END)
 
@@ -287,6 +294,18 @@ def fifo_lot_balances(spark: SparkSession, root: str) -> DataFrame:
     return analytics.fifo_lot_balances(_t(spark, root).unit_applications)
 
 
+def fund_holder_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return funds.fund_holder_concentration(_t(spark, root), d.AS_OF)
+
+
+def fund_switching_flows(spark: SparkSession, root: str) -> DataFrame:
+    return funds.fund_switching_flows(_t(spark, root))
+
+
+def related_investor_groups(spark: SparkSession, root: str) -> DataFrame:
+    return investor_groups.related_investor_groups(_t(spark, root).investors)
+
+
 def account_xirr(spark: SparkSession, root: str) -> DataFrame:
     return analytics.account_xirr(_t(spark, root), d.AS_OF)
 

@@ -308,6 +308,21 @@ def export_report_sheets(
         publish_report(df, target_root, name, fmt)
 
 
+def publish_fund_returns(returns: DataFrame, target_root: str) -> DataFrame:
+    """Write the clients' returns per fund, in place of the last run's; return the rows as written.
+
+    The same returns also become ``<target>/fund_returns.parquet``, a registry table that
+    ``full_surrender_report`` takes its return column from.
+    """
+    root = target_root.rstrip("/")
+    returns.write.mode("overwrite").parquet(f"{root}/rows/client_fund_returns")
+    rows = returns.sparkSession.read.schema(returns.schema).parquet(f"{root}/rows/client_fund_returns")
+    table = SCHEMAS["fund_returns"]
+    supplied = rows.select(*(F.col(f.name).cast(f.dataType) for f in table.fields))
+    supplied.write.mode("overwrite").parquet(table_path(root, "fund_returns"))
+    return rows
+
+
 # Masked copy -----------------------------------------------------------------------
 
 
