@@ -14,34 +14,38 @@ between steps.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navbook.session import written
-from navbook.llm.text_classifier import TextClassifier, words
+from navbook.llm.text_classifier import TextClassifier, sample, words
 
 DOMAINS = ["good", "poor", "toxic"]
 # Shares of all tokens that training should see of each domain.
 TARGETS = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
 # The classifier learns from at most this many labelled documents, chosen by a hash.
 MAX_LABELLED = 20_000
-MAX_STEPS = 20
-TOLERANCE = 1e-4
-SLACK = 1e-3
+REGULARISATION = 1e-3
+MIN_DOCS = 5
+MAX_STEPS = 50
+TOLERANCE = 1e-5
+SLACK = 1e-5
 
 
 def terms(text: Column) -> Column:
-    """Words in lower case, and their shapes: letters and digits as "a", signs as they are."""
+    """Words in lower case without signs, and the words' shapes: letters and digits as "a", signs as they are."""
     shape = F.regexp_replace(text, r"[\p{L}\p{N}]+", "a")
-    return F.concat(words(F.lower(text)), F.array_distinct(words(shape)))
+    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
+    return F.concat(words(plain), F.array_distinct(words(shape)))
 
 
 def domain_labels(labels: DataFrame) -> DataFrame:
     """(doc_id, label) from the columns ``quality`` and ``toxic``, at most MAX_LABELLED rows."""
     label = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
-    known = labels.select("doc_id", label.alias("label")).dropna()
-    return known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(MAX_LABELLED)
+    return sample(labels.select("doc_id", label.alias("label")).dropna(), MAX_LABELLED, "doc_id", "label")
 
 
 def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> TextClassifier:
@@ -49,7 +53,8 @@ def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: st
     # MAX_LABELLED bounds what is broadcast, and texts stay where they are read.
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     chosen = texts.join(F.broadcast(labels), "doc_id")
-    return TextClassifier(DOMAINS).fit(chosen.select(terms(F.col("text")).alias("terms"), "label"))
+    # Expected totals need probabilities that hold as they are, also close to 0.
+    return TextClassifier(DOMAINS, regularisation=REGULARISATION, balanced=False, min_docs=MIN_DOCS, sparse=True).fit(chosen.select(terms(F.col("text")).alias("terms"), "label"))
 
 
 def _rate(p: Column, pull: np.ndarray) -> Column:
@@ -62,7 +67,8 @@ def fit_pull(scored: DataFrame, targets: dict[str, float]) -> np.ndarray:
     """How strongly each domain lowers its documents' rates, from ``scored`` (tokens, p).
 
     The rates that follow (see ``_rate``) are those nearest to 1 whose domain totals
-    meet the targets in least squares, with SLACK as the price of missing them.
+    meet the targets in least squares, with SLACK as the price of missing them. Warns
+    when MAX_STEPS were not enough.
     """
     k = len(DOMAINS)
     p, tokens = F.col("p"), F.col("tokens")
@@ -84,6 +90,8 @@ def fit_pull(scored: DataFrame, targets: dict[str, float]) -> np.ndarray:
         if np.abs(gap).max() < TOLERANCE:
             break
         pull = pull + np.linalg.solve(curvature, gap)
+    else:
+        warnings.warn(f"domain totals still miss their targets by up to {np.abs(gap).max():.2g} of all tokens")
     return pull
 
 
@@ -104,14 +112,16 @@ def document_rates(
 def sample_to_targets(
     docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs``, all columns, each kept with a chance of its rate.
+    """The rows of ``docs``, all columns, each as often as its rate says.
 
-    Rates of 1 and more always keep the row, once. The draw is a hash of id and text,
-    so a second run keeps the same rows. Rows are written once with their probabilities,
-    which costs less than classifying every text again to draw it.
+    A rate of 2.3 gives two copies and, with a chance of 0.3, a third. The draw is a hash
+    of id and text, so a second run gives the same rows. Rows are written once with their
+    probabilities, which costs less than classifying every text again to draw it.
     """
     text = F.coalesce(text_col, F.lit(""))
     rows = docs.select(F.struct("*").alias("row"), F.size(words(text)).alias("tokens"), terms(text).alias("terms"))
     scored = written(train(docs, labels, text_col, id_col).probabilities(rows), "domains")
     draw = F.pmod(F.xxhash64(F.col(f"row.{id_col}"), F.col(f"row.{text_col}")), F.lit(1_000_000)) / 1_000_000
-    return scored.where(draw < _rate(F.col("p"), fit_pull(scored, targets))).select("row.*")
+    copies = F.floor(_rate(F.col("p"), fit_pull(scored, targets)) + 1 - draw).cast("int")
+    again = F.when(copies > 0, F.sequence(F.lit(1), copies)).otherwise(F.array().cast("array<int>"))
+    return scored.select("row", F.explode(again)).select("row.*")

@@ -220,10 +220,48 @@ def test_rates_meet_targets(spark, odd, labels):
 
 
 def test_licence_notices(spark, odd):
+    notices = {
+        "Released under the MIT License.": ["MIT"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL"],
+        "This work is licensed under the Mozilla Public License, version 2.0.": ["MPL"],
+        "Released under the ISC License.": ["ISC"],
+        "This work is licensed under the Eclipse Public License, version 2.0.": ["EPL"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Licensed under the Apache License, Version 2.0.": ["Apache"],
+        "Distributed under the Boost Software License, Version 1.0.": ["Boost"],
+        "Licensed under CC BY-SA 4.0.": ["Creative Commons"],
+        "Use of this source code is governed by a BSD-style license.": ["BSD"],
+        "This work is licensed under the Zope Public License, version 2.1.": ["unlisted"],
+        "She got her driving license under a public bridge.": [],
+        "The general public was free to distribute this apple pie.": [],
+        "Permission to enter the work site is hereby denied to any person.": [],
+    }
     texts = [f"{prose(i, 12)}\n{prose(i + 500, 9)}" for i in range(80)]
-    texts[3] += "\nReleased under the MIT License."
-    texts[4] += "\nThis work is licensed under the GNU General Public License, version 2."
-    texts[5] += "\nShe got her driving license under a public bridge."
+    texts[: len(notices)] = [f"{text}\n{notice}" for text, notice in zip(texts, notices)]
     found = {r.doc_id: list(r.families) for r in licences.document_licences(frame(spark, texts, 100).unionByName(odd)).collect()}
-    assert (found[103], found[104], found[105], found[0]) == (["MIT"], ["GPL"], [], [])
-    assert sum(map(bool, found.values())) == 2
+    wanted = [*notices.values()] + [[]] * (80 - len(notices))
+    assert {i: found[100 + i] for i in range(80) if found[100 + i] != wanted[i]} == {}
+    assert not any(families for i, families in found.items() if i is None or i < 100)
+
+
+def test_sampled_shares_meet_targets(spark):
+    # Made-up texts: a third are rude, a third full of signs.
+    ends = ["", " vile filth", " $$ ## %%"]
+    texts = [prose(i, 30) + ends[i % 3] for i in range(600)]
+    docs = frame(spark, texts)
+    labels = spark.createDataFrame([(i, ("good", "toxic", "poor")[i % 3]) for i in range(0, 600, 2)], "doc_id long, label string")
+    out = source_mixing.sample_to_targets(docs, labels, {"good": 0.8, "toxic": 0.1, "poor": 0.1})
+    words = Counter()
+    for row in out.collect():
+        words[row.doc_id % 3] += len(row.text.split())
+    total = sum(len(text.split()) for text in texts)
+    assert out.columns == docs.columns
+    assert [words[k] / total for k in range(3)] == pytest.approx([0.8, 0.1, 0.1], abs=0.03)
+
+
+def test_small_language_has_its_own_band(spark):
+    # The small language has signs that the large one never uses.
+    texts = [prose(i, 80) for i in range(400)] + [prose(i, 80).replace("a", "7").replace("o", "#") for i in range(900, 925)]
+    docs = frame(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 400, "aa").otherwise("bb"))
+    assert all(r.kept for r in quality_rules.quality_report(docs).where("lang = 'bb'").collect())
