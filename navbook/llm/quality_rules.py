@@ -5,11 +5,10 @@ model of the corpus finds it far more or far less predictable than other
 documents of its language.
 
 The model is an interpolated Kneser-Ney model with three discounts (modified
-Kneser-Ney) over runs of four symbols. A symbol is a letter without its case,
-white space, a digit, a sign, or one of three classes of bytes outside ASCII, so
-there are at most 32**4 different n-grams however large the corpus is: Spark
-counts them over all documents, and the model, sorted arrays of n-gram codes
-with their probabilities, is small enough to send to every task.
+Kneser-Ney) over runs of four bytes. Every byte is a symbol of its own, so capitals,
+signs, digits and the letters of any script are told apart. Spark counts the n-grams
+over all documents, and each has its own entry in the model: a sorted array of codes
+with their surprise, eight bytes an n-gram, which every task gets.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from navbook.session import written
 from navbook.llm.words import BLOCK_BYTES, IS_SPACE, Block, by_row, byte_rows, covered, window_hashes, word_blocks
 
 ORDER = 4
-SYMBOLS = 32
+SYMBOLS = 256
 REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -40,28 +39,15 @@ NOISE = 4.0
 # A language with fewer different texts has no band, and its documents only the base rules.
 MIN_TEXTS = 20
 
-
-def _symbol_table() -> np.ndarray:
-    table = np.full(256, 28, np.int64)
-    table[IS_SPACE] = 0
-    for letter in range(26):
-        table[[65 + letter, 97 + letter]] = letter + 1
-    table[48:58] = 27
-    table[128:] = 29 + np.arange(128) % 3
-    return table
-
-
-SYMBOL = _symbol_table()
 IS_SIGN = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 IS_CHARACTER = (np.arange(256) < 128) | (np.arange(256) >= 192)
 
 
 def gram_codes(data: np.ndarray) -> np.ndarray:
-    """Code of the n-gram that starts at each byte, as base-32 digits."""
-    symbols = SYMBOL[data]
-    codes = np.zeros(max(0, len(data) - ORDER + 1), np.int64)
+    """Code of the n-gram that starts at each byte: its bytes as one number."""
+    codes = np.zeros(max(0, len(data) - ORDER + 1), np.uint32)
     for j in range(ORDER):
-        codes = codes * SYMBOLS + symbols[j : j + len(codes)]
+        codes = codes * np.uint32(SYMBOLS) + data[j : j + len(codes)]
     return codes
 
 
@@ -74,6 +60,15 @@ def _inside_rows(bounds: np.ndarray, n: int) -> np.ndarray:
     return inside
 
 
+def _united(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted codes and their counts, from several such pairs that may share codes."""
+    codes, n = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(codes)
+    codes, n = codes[order], n[order]
+    first = np.flatnonzero(np.diff(codes, prepend=codes[:1] + 1))
+    return codes[first], np.add.reduceat(n, first) if len(first) else n
+
+
 def count_grams(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """How often each symbol n-gram occurs in all texts: (gram, n).
 
@@ -81,27 +76,28 @@ def count_grams(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
+        parts = [(np.empty(0, np.uint32), np.empty(0, np.int64))]
         for batch in batches:
             data, bounds = byte_rows(batch.column(0))
             for at in range(int(bounds[0]), int(bounds[-1]), BLOCK_BYTES):
                 codes = gram_codes(data[at : min(at + BLOCK_BYTES + ORDER - 1, int(bounds[-1]))])
-                codes = codes[_inside_rows(bounds - at, len(codes))]
-                total += np.bincount(codes, minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
+                parts.append(np.unique(codes[_inside_rows(bounds - at, len(codes))], return_counts=True))
+                # Counts are united when the new ones are as many as the old.
+                if sum(len(codes) for codes, _ in parts[1:]) > max(len(parts[0][0]), BLOCK_BYTES):
+                    parts = [_united(parts)]
+        codes, n = _united(parts)
+        yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(n)], ["gram", "n"])
 
     parts = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "gram long, n long")
     return parts.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 @dataclass
-class Level:
-    """N-grams of one length: sorted codes, bits of surprise, and bits added on backing off."""
+class Model:
+    """All n-grams of a corpus: sorted codes, and bits of surprise at the last byte."""
 
     codes: np.ndarray
     bits: np.ndarray
-    backoff: np.ndarray
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -112,48 +108,38 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
     return np.clip(found, [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
 
 
-def train(counts: DataFrame) -> list[Level]:
-    """The model, longest n-grams first, from the counts of ``count_grams``.
+def _chances(codes: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
+    """Chance of the last byte of each n-gram after the bytes before it.
 
-    Shorter n-grams are weighted by how many different symbols precede them. An
-    empty corpus gives a model that finds all symbols equally likely.
+    Shorter n-grams are weighted by how many different bytes precede them.
     """
-    rows = counts.toPandas()
-    table = np.zeros(SYMBOLS**ORDER, np.int64)
-    table[rows["gram"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    tables = [table.reshape((SYMBOLS,) * ORDER)]
-    while tables[-1].ndim > 1:
-        tables.append((tables[-1] > 0).sum(axis=0))
-    levels: list[Level] = []
-    lower = np.full((), 1 / SYMBOLS)
-    for table in reversed(tables):
-        discount = _discounts(table)[np.minimum(table, 3)]
-        total = np.maximum(table.sum(axis=-1, keepdims=True), 1)
-        left = np.where(table.sum(axis=-1, keepdims=True) > 0, discount.sum(axis=-1, keepdims=True) / total, 1.0)
-        chance = (table - discount) / total + left * lower
-        codes = np.flatnonzero(table.ravel())
-        backoff = np.broadcast_to(-np.log2(left), table.shape).ravel()
-        levels.append(Level(codes, -np.log2(chance.ravel()[codes]), backoff))
-        lower = chance
-    return levels[::-1]
-
-
-def surprise(model: list[Level], codes: np.ndarray) -> np.ndarray:
-    """Bits of surprise at the last symbol of each n-gram."""
-    bits = np.zeros(len(codes))
-    open_at = np.arange(len(codes))
-    for depth, level in enumerate(model):
-        wanted = codes[open_at] % SYMBOLS ** (ORDER - depth)
-        if len(level.codes):
-            place = np.minimum(np.searchsorted(level.codes, wanted), len(level.codes) - 1)
-            known = level.codes[place] == wanted
-            bits[open_at[known]] += level.bits[place[known]]
-            open_at, wanted = open_at[~known], wanted[~known]
-        if not len(open_at):
-            return bits
-        bits[open_at] += level.backoff[wanted]
-    bits[open_at] += np.log2(SYMBOLS)
-    return bits
+    if order == 0:
+        return np.full(len(codes), 1 / SYMBOLS)
+    shorter, place, preceding = np.unique(codes % SYMBOLS ** (order - 1), return_inverse=True, return_counts=True)
+    lower = _chances(shorter, preceding, order - 1)[place]
+    _, first, context = np.unique(codes // SYMBOLS, return_index=True, return_inverse=True)
+    discount = _discounts(counts)[np.minimum(counts, 3)]
+    total, left = np.add.reduceat(counts, first), np.add.reduceat(discount, first)
+    return (counts - discount + left[context] * lower) / total[context]
+
+
+def train(counts: DataFrame) -> Model:
+    """The model of all n-grams that ``count_grams`` found."""
+    rows = counts.toArrow()
+    codes, n = (np.asarray(rows.column(name)) for name in ("gram", "n"))
+    order = np.argsort(codes)
+    codes = codes[order]
+    bits = -np.log2(_chances(codes, n[order], ORDER)) if len(codes) else np.empty(0)
+    return Model(codes.astype(np.uint32), bits.astype(np.float32))
+
+
+def surprise(model: Model, codes: np.ndarray) -> np.ndarray:
+    """Bits of surprise at the last byte of each n-gram; one that no counted text has could be any byte."""
+    if not len(model.codes):
+        return np.full(len(codes), np.log2(SYMBOLS))
+    wanted, back = np.unique(codes, return_inverse=True)
+    place = np.minimum(np.searchsorted(model.codes, wanted), len(model.codes) - 1)
+    return np.where(model.codes[place] == wanted, model.bits[place], np.log2(SYMBOLS))[back]
 
 
 def _repeated_words(block: Block) -> np.ndarray:
@@ -182,7 +168,7 @@ def _per_row(mask: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 METRICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_grams long, bits double"
 
 
-def text_metrics(model: list[Level]):
+def text_metrics(model: Model):
     """A function of a text column: its counts, number of n-grams and mean surprise in bits."""
     shared = SparkSession.active().sparkContext.broadcast(model)
 

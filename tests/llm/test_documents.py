@@ -1,5 +1,6 @@
 """Operators on documents, against plain versions of what they promise."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -265,3 +266,17 @@ def test_small_language_has_its_own_band(spark):
     texts = [prose(i, 80) for i in range(400)] + [prose(i, 80).replace("a", "7").replace("o", "#") for i in range(900, 925)]
     docs = frame(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 400, "aa").otherwise("bb"))
     assert all(r.kept for r in quality_rules.quality_report(docs).where("lang = 'bb'").collect())
+
+
+def _in_another_script(text: str, *firsts: int) -> str:
+    """Made-up text: each letter becomes one of those from code point ``firsts``, chosen at random."""
+    draw = random.Random(1)
+    return "".join(chr(draw.choice(firsts) + ord(c) - ord("a")) if c.isalpha() else c for c in text)
+
+
+def test_letters_of_any_script_are_told_apart(spark):
+    texts = [_in_another_script(prose(i, 80), 0x400) for i in range(60)] + [_in_another_script(prose(99, 80), 0x400, 0x41B)]
+    docs = frame(spark, texts)
+    found = {r.doc_id: r for r in quality_rules.quality_report(docs).collect()}
+    assert all(found[i].kept for i in range(60))
+    assert (found[60].base_failed, found[60].kept) == (False, False)
