@@ -1,20 +1,23 @@
 """Licence notices in texts: trained classifier, then comparison with known notices.
 
 Each paragraph (line) gets the probability of every licence family from a logistic
-regression over its words and word pairs. A paragraph whose best family is not
-probable enough is unknown; how probable it must be is read off paragraphs without a
-notice that the training did not see. What the classifier names is confirmed by the
+regression over the word pairs that it shares with known notices. Paragraphs that
+share the same pairs are one weighted example, so it learns from all of the corpus. A paragraph whose best family is not probable enough is unknown;
+how probable it must be is read off all paragraphs without a notice. What the classifier names is confirmed by the
 share of a known notice's words that the paragraph has, and by the family's own name
 or phrase. A paragraph that puts a work under some other licence is "unlisted".
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navbook.session import written
-from navbook.llm.text_classifier import TextClassifier, once, sample, words
+from navbook.llm.text_classifier import TextClassifier, once, words
 
 # Customary notices of each family, as authors put them into their texts.
 NOTICES = {
@@ -103,9 +106,7 @@ UNLISTED = "unlisted"
 GRANT = r"\b(licensed|released|distributed|published|available|provided)\b[^.;]{0,60}\bunder\b[^;]{0,100}\blicen[cs]e\b"
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *NOTICES]
-# Paragraphs of the corpus that stand for "unknown" in training, and as many again
-# for calibration; chosen by a hash, and free of the notices' telling words.
-MAX_PLAIN = 10_000
+# Paragraphs without any of these words stand for "unknown".
 TELLING = r"(?i)licen[cs]|copyright|permission|redistribut|\b[LA]?GPL\b|\b[ME]PL\b|\bCC BY\b|public domain"
 # Share of plain paragraphs that may pass for a notice.
 FALSE_ALARMS = 1e-3
@@ -117,13 +118,14 @@ def paragraph_words(text: Column) -> Column:
     return words(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\s.-]|\.(?=\s|$)", " "))
 
 
-def terms(tokens: Column) -> Column:
-    """Words and pairs of neighbouring words."""
+def pairs(tokens: Column) -> Column:
+    """Pairs of neighbouring words."""
 
-    def with_pairs(t: Column) -> Column:
-        return F.concat(t, F.zip_with(t, F.slice(t, 2, 1_000_000_000), lambda a, b: F.concat_ws(" ", a, b)))
+    def join(t: Column) -> Column:
+        firsts = F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0)))
+        return F.zip_with(firsts, F.slice(t, 2, 1_000_000_000), lambda a, b: F.concat_ws(" ", a, b))
 
-    return once(tokens, with_pairs)
+    return once(tokens, join)
 
 
 def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -132,22 +134,35 @@ def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc_id"), lines).where(F.col("paragraph").rlike(r"[^\x20\x09-\x0D]"))
 
 
-def train(lines: DataFrame) -> tuple[TextClassifier, float]:
-    """The classifier and the least probability of a family that counts as known."""
-    spark = lines.sparkSession
-    plain = (
-        sample(lines, 2 * MAX_PLAIN, "paragraph", "doc_id").where(~F.col("paragraph").rlike(TELLING))
-        .select("paragraph").distinct()
-        .withColumn("held_out", F.xxhash64(F.reverse("paragraph")) % 2 == 0)
-    )
+def _has_part_of_a_name(text: Column) -> Column:
+    """Whether a text has the plain start of any pattern in NAMES: far quicker to find than the patterns."""
+    starts = {name.replace(r"\b", "").split("[")[0] for names in NAMES.values() for name in names.split("|")}
+    return reduce(or_, (text.contains(start) for start in sorted(starts)))
+
+
+def known_notices(spark: SparkSession) -> DataFrame:
+    """(label, terms, n) of all notices; those of a family count as one example together."""
+    rows = F.array(*(
+        F.struct(F.lit(f).alias("label"), F.lit(t).alias("paragraph"), F.lit(1 / len(ts)).alias("n"))
+        for f, ts in NOTICES.items() for t in ts
+    ))
+    inlined = spark.range(1).select(F.inline(rows))
+    return inlined.select("label", pairs(paragraph_words(F.col("paragraph"))).alias("terms"), "n")
+
+
+def train(lines: DataFrame, notices: DataFrame) -> tuple[TextClassifier, float]:
+    """The classifier and the least probability of a family that counts as known.
+
+    ``lines`` has terms, plain and digest. All different plain lines count, and together as much as a family.
+    """
+    plain = lines.where("plain").select("terms", "digest").distinct().groupBy("terms").agg(F.count("*").alias("n"))
     plain = written(plain, "plain")
-    notices = F.array(*(F.struct(F.lit(f).alias("label"), F.lit(t).alias("paragraph")) for f, ts in NOTICES.items() for t in ts))
-    known = spark.range(1).select(F.inline(notices))
-    examples = known.unionByName(plain.where("not held_out").select(F.lit(UNKNOWN).alias("label"), "paragraph"))
-    model = TextClassifier(FAMILIES).fit(examples.select("label", terms(paragraph_words(F.col("paragraph"))).alias("terms")))
-    held_out = plain.where("held_out").select(terms(paragraph_words(F.col("paragraph"))).alias("terms"))
-    best = F.array_max(F.slice("p", 2, len(FAMILIES)))
-    limit = model.probabilities(held_out).agg(F.percentile_approx(best, F.lit(1 - FALSE_ALARMS), 10_000)).first()[0]
+    total = plain.agg(F.sum("n")).first()[0] or 1
+    unknown = plain.select(F.lit(UNKNOWN).alias("label"), "terms", (F.col("n") / total).alias("n"))
+    model = TextClassifier(FAMILIES).fit(notices.unionByName(unknown))
+    # Rounded, so that there are few different values however many lines there are.
+    best = F.round(F.array_max(F.slice("p", 2, len(FAMILIES))), 5)
+    limit = model.probabilities(plain).agg(F.percentile(best, F.lit(1 - FALSE_ALARMS), F.col("n"))).first()[0]
     return model, limit or 0.0
 
 
@@ -162,9 +177,19 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     ``family`` is UNLISTED for a work under a licence that is none of NOTICES.
     """
-    lines = paragraphs(docs, id_col, text_col)
-    model, limit = train(lines)
-    scored = model.probabilities(lines.withColumn("terms", terms(paragraph_words(F.col("paragraph")))))
+    notices = known_notices(docs.sparkSession)
+    telling = [row.term for row in notices.select(F.explode("terms").alias("term")).distinct().collect()]
+    text = F.lower("paragraph")
+    # Only paragraphs that name a licence can be notices; of the others, the terms suffice.
+    naming = (_has_part_of_a_name(text) & text.rlike("|".join(NAMES.values()))) | (text.contains("licen") & text.rlike(GRANT))
+    shared = F.filter(pairs(paragraph_words(F.col("paragraph"))), lambda t: t.isin(telling))
+    lines = written(paragraphs(docs, id_col, text_col).select(
+        F.when(naming, F.struct("doc_id", "paragraph")).alias("named"),
+        F.array_sort(F.array_distinct(shared)).alias("terms"), (~F.col("paragraph").rlike(TELLING)).alias("plain"),
+        F.xxhash64("paragraph").alias("digest"),
+    ), "paragraphs")
+    model, limit = train(lines, notices)
+    scored = model.probabilities(lines.where("named is not null").select("named.*", "terms"))
 
     def best(p: Column) -> Column:
         """All probabilities, and the greatest of them."""
@@ -173,7 +198,7 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # A filter inside the explode keeps Spark from scoring a paragraph once more to filter it.
     known = F.filter(F.array(once(F.col("p"), best)), lambda b: (b.p[0] < b.greatest) & (b.greatest > limit))
     named = scored.select("doc_id", "paragraph", F.inline(known))
-    tokens, text = paragraph_words(F.col("paragraph")), F.lower("paragraph")
+    tokens = paragraph_words(F.col("paragraph"))
     # Families with much the same notices are near in probability: the likeliest that is confirmed counts.
     confirmed = F.array_max(F.array(*(
         F.when(

@@ -61,19 +61,20 @@ class TextClassifier:
         self.only = classes[0]
 
     def fit(self, labelled: DataFrame) -> TextClassifier:
-        """Learn from rows (terms, label)."""
+        """Learn from rows (terms, label); one with a column ``n`` stands for so many."""
+        n = F.col("n") if "n" in labelled.columns else F.lit(1)
         place = F.array_position(F.array(*map(F.lit, self.classes)), F.col("label")) - 1
-        rows = labelled.withColumn("place", place.cast("double")).where("place >= 0")
+        rows = labelled.withColumns({"place": place.cast("double"), "n": n.cast("double")}).where("place >= 0")
         if self.vocabulary:
-            rows = written(rows.select("terms", "place"), "labelled")
+            rows = written(rows.select("terms", "place", "n"), "labelled")
             # A term that all rows have, as a vocabulary must not be empty.
             every = F.concat("terms", F.array(F.lit("")))
             self.features = self.vocabulary.fit(rows.select(every.alias("terms")))
-        rows = self.features.transform(rows).select("features", "place")
+        rows = self.features.transform(rows).select("features", "place", "n")
         # Learning goes over the few labelled rows many times: few partitions, kept in memory.
         # They are found in as many tasks as the texts have, and only then gathered.
         rows = rows.repartition(LEARN_PARTITIONS).persist()
-        counts = {int(row.place): row["count"] for row in rows.groupBy("place").count().collect()}
+        counts = {int(row.place): row.n for row in rows.groupBy("place").agg(F.sum("n").alias("n")).collect()}
         if len(counts) < 2:
             self.only = self.classes[next(iter(counts), 0)]
         else:
@@ -84,7 +85,7 @@ class TextClassifier:
                 labelCol="place", weightCol="weight", family="multinomial", maxIter=40, regParam=self.regularisation,
                 standardization=False, elasticNetParam=float(self.sparse),
             )
-            self.model = learner.fit(rows.withColumn("weight", weight[F.col("place")]))
+            self.model = learner.fit(rows.withColumn("weight", weight[F.col("place")] * F.col("n")))
         rows.unpersist()
         return self
 

@@ -13,6 +13,7 @@ from navbook.llm import (
     licences, packing, personal_data, quality_rules, repeated_passages, search, similar_documents,
     source_mixing, token_counts,
 )
+from navbook.llm.text_classifier import TextClassifier
 from tests.llm.conftest import SCHEMA, frame, prose
 
 GAP = re.compile(r"[^\x20\x09-\x0D]+")
@@ -280,3 +281,13 @@ def test_letters_of_any_script_are_told_apart(spark):
     found = {r.doc_id: r for r in quality_rules.quality_report(docs).collect()}
     assert all(found[i].kept for i in range(60))
     assert (found[60].base_failed, found[60].kept) == (False, False)
+
+
+def test_weighted_examples_stand_for_many(spark):
+    counts = {("a", "b"): ("one", 3), ("b", "c"): ("two", 5), ("a", "c"): ("two", 1)}
+    once = [(list(terms), label, float(n)) for terms, (label, n) in counts.items()]
+    examples = spark.createDataFrame(once, "terms array<string>, label string, n double")
+    repeated = spark.createDataFrame([row[:2] for row in once for _ in range(int(row[2]))], "terms array<string>, label string")
+    rows = spark.createDataFrame([(["a"],), (["b"],), (["c"],)], "terms array<string>")
+    found = [TextClassifier(["one", "two"]).fit(e).probabilities(rows).collect() for e in (examples, repeated)]
+    assert [r.p[0] for r in found[0]] == pytest.approx([r.p[0] for r in found[1]], abs=1e-3)
