@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import sys
 from collections import deque
+from collections.abc import Iterator
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,47 +24,49 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TXN = "transaction_details_id"
 
-# Where rows of one account and amount stand in line: posting day, block of
-# ids, and place among the rows of that day and block.
-SLOT = [ACCOUNT, "amount", "day", "block"]
-RUNS = (
-    "array<struct<day: int, block: long, first: long, paid_day: int, paid_block: long, paid_first: long, n: long>>"
-)
+# Where rows of one account and amount stand in line: posting day, applications
+# before movements, and block of ids.
+LINE = [ACCOUNT, "amount"]
+SLOT = [*LINE, "day", "is_movement", "block"]
 
 
-def pair_slots(slots: list[tuple[bool, int, int, int]], max_days: int) -> list[tuple[int, ...]]:
-    """Which applications the movements of one account and amount pay.
+def number_slots(slots: Iterator[pa.RecordBatch], max_days: int) -> Iterator[pa.RecordBatch]:
+    """Where the numbers of each slot's rows begin, and how many of its rows get one.
 
-    ``slots`` are (is movement, day, block, number of rows). Movements are
-    taken in order, and each pays the first application not yet paid that is at
-    most ``max_days`` older. All rows of a slot that meet the same slot form one
-    run: (day, block, first place) of the applications, the same of the
-    movements, and how many.
+    ``slots`` have the columns of SLOT and ``n``, their number of rows, and come
+    in the order of SLOT. Applications of one account and amount are numbered in
+    line. A movement gets the number of the application that it pays: the first
+    one not yet paid that is at most ``max_days`` older, if there is any.
     """
-    waiting = deque(sorted([day, block, 1, n] for paid, day, block, n in slots if not paid))
-    queue: deque[list[int]] = deque()
-    runs = []
-    for day, block, n in sorted(slot[1:] for slot in slots if slot[0]):
-        while waiting and waiting[0][0] <= day:
-            queue.append(waiting.popleft())
-        while queue and queue[0][0] < day - max_days:
-            queue.popleft()
-        place = 1
-        while n and queue:
-            app = queue[0]
-            taken = min(n, app[3])
-            runs.append((*app[:3], day, block, place, taken))
-            place, n = place + taken, n - taken
-            app[2], app[3] = app[2] + taken, app[3] - taken
-            if not app[3]:
-                queue.popleft()
-    return runs
-
-
-def _in_line(rows: DataFrame, id_col: str) -> DataFrame:
-    """Rows with their slot and place; a slot never has more rows than a block has ids."""
-    slotted = rows.withColumns({"day": F.unix_date("date"), "block": id_block(id_col)})
-    return slotted.withColumn("place", F.row_number().over(Window.partitionBy(*SLOT).orderBy(id_col)).cast("long"))
+    line, asked, gone, recent = None, 0, 0, deque()
+    for batch in slots:
+        if not batch.num_rows:
+            continue
+        keys = [batch.column(name) for name in LINE]
+        changes = pc.or_(*(pc.not_equal(key[1:], key[:-1]) for key in keys)).to_pylist()
+        starts_line = [line != [key[0].as_py() for key in keys], *changes]
+        line = [key[-1].as_py() for key in keys]
+        days = batch.column("day").cast(pa.int32()).to_pylist()
+        before, numbered = [], []
+        for new, day, is_movement, n in zip(
+            starts_line, days, batch.column("is_movement").to_pylist(), batch.column("n").to_pylist()
+        ):
+            if new:
+                asked, gone, recent = 0, 0, deque()
+            # Applications up to number ``gone`` are paid or too old.
+            while recent and recent[0][0] < day - max_days:
+                gone = max(gone, recent.popleft()[1])
+            if is_movement:
+                before.append(gone)
+                n = min(n, asked - gone)
+                gone += n
+            else:
+                before.append(asked)
+                asked += n
+                recent.append((day, asked))
+            numbered.append(n)
+        columns = [batch.column(name) for name in SLOT] + [pa.array(before, pa.int64()), pa.array(numbered, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, [*SLOT, "before", "numbered"])
 
 
 def money_movement_reconciliation(apps: DataFrame, txns: DataFrame, max_days: int = 3) -> DataFrame:
@@ -73,50 +78,50 @@ def money_movement_reconciliation(apps: DataFrame, txns: DataFrame, max_days: in
     in exactly one row; those without account, amount or date are left over.
 
     The order of payment depends only on how many rows each day has, so a small
-    function pairs those numbers per account and amount, and the rows find
-    their partner by their place. A busy account is thus spread over its days.
+    function numbers the days' rows per account and amount, and rows with the same
+    number are partners. A busy account is thus spread over its days.
     """
-    apps = apps.select(APP, ACCOUNT, F.col("total_amount").alias("amount"), F.col("business_date").alias("date"))
-    movements = txns.dropDuplicates([TXN]).select(
-        TXN, ACCOUNT, F.col("transaction_amount").alias("amount"), F.col("business_date").alias("date")
+    def ledger(rows: DataFrame, is_movement: bool, id_col: str, amount: str) -> DataFrame:
+        return rows.select(
+            F.lit(is_movement).alias("is_movement"), F.col(id_col).alias("id"), ACCOUNT,
+            F.col(amount).alias("amount"), F.unix_date("business_date").alias("day"),
+        )
+
+    rows = ledger(apps, False, APP, "total_amount").unionByName(
+        ledger(txns.dropDuplicates([TXN]), True, TXN, "transaction_amount")
     )
-    complete = F.col(ACCOUNT).isNotNull() & F.col("amount").isNotNull() & F.col("date").isNotNull()
-    asked, paid = _in_line(apps.where(complete), APP), _in_line(movements.where(complete), TXN)
-
-    sizes = asked.groupBy(*SLOT).count().withColumn("paid", F.lit(False)).unionByName(
-        paid.groupBy(*SLOT).count().withColumn("paid", F.lit(True))
-    )
-    lines = sizes.groupBy(ACCOUNT, "amount").agg(
-        F.collect_list(F.struct("paid", "day", "block", "count")).alias("slots"),
-        F.bool_or("paid").alias("_any"), F.bool_and("paid").alias("_all"),
-    ).where(F.col("_any") & ~F.col("_all"))
-    pair = F.udf(lambda slots: pair_slots([tuple(s) for s in slots], max_days), RUNS, useArrow=True)
-    runs = lines.select(ACCOUNT, F.col("amount"), F.inline(pair("slots")))
-
-    place = F.col("place")
-    asked, runs = asked.alias("a"), runs.alias("r")
-    same_slot = [F.col(f"a.{c}") == F.col(f"r.{c}") for c in SLOT]
-    in_run = (place >= F.col("r.first")) & (place < F.col("r.first") + F.col("r.n"))
-    # An application that nobody paid looks for a place that no movement has.
-    found = asked.join(runs, [*same_slot, in_run], "left").select(
-        APP, F.col(f"a.{ACCOUNT}"), F.col("a.amount"), F.col("a.date").alias("application_date"),
-        F.col("r.n").isNotNull().alias("is_paid"), F.col("r.paid_day").alias("day"), F.col("r.paid_block").alias("block"),
-        F.coalesce(place - F.col("r.first") + F.col("r.paid_first"), F.col(APP)).alias("place"),
+    complete = F.col("id").isNotNull() & F.col(ACCOUNT).isNotNull() & F.col("amount").isNotNull() & F.col("day").isNotNull()
+
+    # A slot never has more rows than a block has ids. Its last row tells how many there are.
+    in_slot = Window.partitionBy(*SLOT).orderBy("id")
+    placed = rows.where(complete).withColumn("block", id_block("id")).withColumns({
+        "place": F.row_number().over(in_slot).cast("long"), "is_last": F.lead("id").over(in_slot).isNull(),
+    })
+    slots = placed.where("is_last").select(*SLOT, F.col("place").alias("n"))
+    types = {field.name: field.dataType.simpleString() for field in slots.schema}
+    numbers = slots.repartition(*LINE).sortWithinPartitions(*SLOT).mapInArrow(
+        lambda batches: number_slots(batches, max_days),
+        ", ".join(f"{name} {types[name]}" for name in SLOT) + ", before long, numbered long",
     )
-    key = [ACCOUNT, "amount", "is_paid", "place", "day", "block"]
-    fill = {"day": F.coalesce("day", F.lit(0)), "block": F.coalesce("block", F.lit(0))}
-    both = found.withColumns(fill).join(
-        paid.withColumn("is_paid", F.lit(True)).withColumnRenamed("date", "movement_date"), key, "full"
+
+    # A movement that pays nothing stands alone under its own id.
+    has_number = F.col("place") <= F.col("numbered")
+    number = F.when(has_number, F.col("before") + F.col("place")).otherwise(F.col("id"))
+    partners = placed.join(numbers, SLOT, "left").select(
+        "is_movement", "id", *LINE, "day", has_number.alias("has_number"), number.alias("number")
     )
-    nothing = {"application_date": F.lit(None).cast("date"), "movement_date": F.lit(None).cast("date")}
-    alone = [
-        apps.where(~complete).withColumns({**nothing, "application_date": F.col("date"), TXN: F.lit(None).cast("long")}),
-        movements.where(~complete).withColumns({**nothing, "movement_date": F.col("date"), APP: F.lit(None).cast("long")}),
-    ]
-    columns = [APP, TXN, ACCOUNT, "amount", "application_date", "movement_date"]
-    rows = both.select(columns).unionByName(alone[0].select(columns)).unionByName(alone[1].select(columns))
+
+    def side(is_movement: bool, value: str):
+        return F.when(F.col("is_movement") == is_movement, F.col(value))
+
+    sides = {APP: side(False, "id"), TXN: side(True, "id"), "asked_day": side(False, "day"), "paid_day": side(True, "day")}
+    paired = partners.groupBy(*LINE, "has_number", "number").agg(*(F.max(value).alias(name) for name, value in sides.items()))
+    alone = rows.where(~complete).select(*LINE, *(value.alias(name) for name, value in sides.items()))
     status = F.when(F.col(TXN).isNull(), "application_only").when(F.col(APP).isNull(), "movement_only").otherwise("matched")
-    return rows.withColumn("status", status)
+    return paired.drop("has_number", "number").unionByName(alone).select(
+        APP, TXN, *LINE, F.date_from_unix_date("asked_day").alias("application_date"),
+        F.date_from_unix_date("paid_day").alias("movement_date"), status.alias("status"),
+    )
 
 
 def _prices_by_day(nav: DataFrame) -> DataFrame:

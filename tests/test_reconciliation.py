@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP
 from decimal import Decimal as D
 
+import pyarrow as pa
 import pytest
 
 from navbook.operators import gains, prefix, reconciliation
@@ -64,6 +65,22 @@ def test_busy_account_with_one_amount(spark, monkeypatch):
         check_payments(t.unit_applications, t.transactions, max_days)
 
 
+def test_slots_are_numbered_alike_in_any_batches():
+    slots = pa.RecordBatch.from_pydict({
+        "investor_account_id": [1, 1, 1, 1, 2, 2],
+        "amount": pa.array([D(50)] * 5 + [D(60)], pa.decimal128(18, 2)),
+        "day": pa.array([0, 0, 2, 4, 4, 4], pa.int32()),
+        "is_movement": [False, True, False, True, True, False],
+        "block": [0] * 6,
+        "n": [3, 1, 2, 9, 1, 1],
+    })
+    for size in (6, 4, 1):
+        batches = [slots[:0], *(slots[i : i + size] for i in range(0, 6, size))]
+        found = pa.Table.from_batches(reconciliation.number_slots(iter(batches), max_days=3))
+        assert found["before"].to_pylist() == [0, 0, 3, 3, 0, 0]
+        assert found["numbered"].to_pylist() == [3, 1, 2, 2, 0, 1]
+
+
 def gains_step_by_step(apps, start, end):
     lots, out = defaultdict(list), {}
     usable = [a for a in apps if None not in (a.investor_account_id, a.business_date, a.no_of_units) and a.no_of_units > 0]
